@@ -29,7 +29,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6)
+        return f
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -40,7 +40,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def normalized(rows) -> list[tuple]:
