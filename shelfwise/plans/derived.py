@@ -160,6 +160,16 @@ def training_frame(spark: SparkSession, root: str, min_history: int = 30) -> Dat
     return features.training_frame(feats, features.eligible_series(feats, min_history))
 
 
+TRAINING_FRAME_SQL = f"""
+with f as ({DEMAND_FEATURES_SQL}), e as ({ELIGIBLE_SERIES_SQL})
+select f.store_id, f.sku_id, f.d, f.qty::double as y,
+       coalesce(f.qty_lag1::double, 0) as x1, coalesce(f.qty_lag7::double, 0) as x2, coalesce(f.qty_avg7, 0) as x3,
+       coalesce(f.dow::double, 0) as x4, coalesce(f.is_holiday::int::double, 0) as x5,
+       coalesce(f.promo_active::int::double, 0) as x6
+from f where (f.store_id, f.sku_id) in (select (store_id, sku_id) from e)
+"""
+
+
 def current_shipments(spark: SparkSession, root: str) -> DataFrame:
     """Merge the shipment change feed into the stored current-lines table.
 
@@ -274,3 +284,12 @@ def refresh_all_derived(spark: SparkSession, root: str) -> DataFrame:
         )
     ]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+REFRESH_ALL_DERIVED_SQL = f"""
+select 'daily_sales' as table_name, count(*) as row_count from ({DAILY_SALES_SQL})
+union all select 'inventory_position', count(*) from ({INVENTORY_POSITION_SQL})
+union all select 'otif_lines', count(*) from ({OTIF_LINES_SQL})
+union all select 'stockout_daily', count(*) from ({STOCKOUT_DAILY_SQL})
+union all select 'demand_features', count(*) from ({DEMAND_FEATURES_SQL})
+"""

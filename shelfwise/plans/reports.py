@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import delivery, experiments, kpis, quality, sales, stock
 from shelfwise.plans.common import ACTIVITY_END, tables, write_table
-from shelfwise.plans.derived import DAILY_SALES_SQL, OTIF_CURRENT_LINES_SQL, CURRENT_SHIPMENTS_SQL
+from shelfwise.plans.derived import CURRENT_SHIPMENTS_SQL, DAILY_SALES_SQL, OTIF_CURRENT_LINES_SQL, STOCKOUT_DAILY_SQL
 
 
 # --- sales reports -----------------------------------------------------------------
@@ -267,6 +267,19 @@ def inventory_kpis(spark: SparkSession, root: str) -> DataFrame:
     return kpis.inventory_kpis(t.inventory, stock.stockout_daily(daily, position), daily)
 
 
+INVENTORY_KPIS_SQL = f"""
+with daily as ({DAILY_SALES_SQL}), so as ({STOCKOUT_DAILY_SQL}),
+s as (select store_id, date_trunc('month', as_of_date)::date as month, count(on_hand) as known,
+             count(*) filter (where on_hand <= 0) as out, sum(on_hand) as stock from inventory group by all),
+l as (select store_id, date_trunc('month', d)::date as month, avg(lost_sale_flag) as lost_sale_rate from so group by all),
+u as (select store_id, date_trunc('month', d)::date as month, sum(qty) as units from daily group by all)
+select s.store_id, s.month, case when known > 0 then out / known end as stockout_rate, l.lost_sale_rate,
+       case when u.units > 0 then s.stock / u.units end as inventory_days
+from s left join l on l.store_id = s.store_id and l.month = s.month
+left join u on u.store_id = s.store_id and u.month = s.month
+"""
+
+
 def monthly_kpi_overview(spark: SparkSession, root: str) -> DataFrame:
     """One dashboard row per month for the whole chain."""
     t = tables(spark, root)

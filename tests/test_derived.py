@@ -25,3 +25,15 @@ CASES = [
 def test_matches_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_training_frame_matches_sql(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    assert_matches_sql(derived.training_frame(spark, root), root, derived.TRAINING_FRAME_SQL)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_refresh_all_counts_match_sql(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    assert_matches_sql(derived.refresh_all_derived(spark, root), root, derived.REFRESH_ALL_DERIVED_SQL)

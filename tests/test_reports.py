@@ -20,6 +20,7 @@ CASES = [
     (reports.otif_kpis, reports.OTIF_KPIS_SQL),
     (reports.otif_weekly_trend, reports.OTIF_WEEKLY_TREND_SQL),
     (reports.monthly_kpi_overview, reports.MONTHLY_KPI_OVERVIEW_SQL),
+    (reports.inventory_kpis, reports.INVENTORY_KPIS_SQL),
     (reports.weekly_sales_rollup, reports.WEEKLY_SALES_ROLLUP_SQL),
     (reports.inventory_days_by_category, reports.INVENTORY_DAYS_BY_CATEGORY_SQL),
     (reports.list_price_revenue, reports.LIST_PRICE_REVENUE_SQL),
