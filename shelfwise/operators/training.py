@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.columns import SERIES
 from shelfwise.operators import boosting
+from shelfwise.session import ship_package
 
 INPUTS = ("x1", "x2", "x3", "x4", "x5", "x6")
 
@@ -77,6 +78,7 @@ def fit_per_series(
     ``fail_series`` names series whose fit is forced to fail, to exercise error
     isolation.
     """
+    ship_package(spark)
     params = {**DEFAULT_PARAMS, **(params or {})}
     n_parts = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
     inputs = frame.select(*SERIES, "d", "y", *INPUTS).repartition(n_parts, *SERIES)

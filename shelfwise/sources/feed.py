@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import ship_package
+
 FIELDS = ("txn_ts", "store_id", "sku_id", "qty", "revenue")
 HEADER = ",".join(FIELDS)
 # Leading or trailing ASCII whitespace and Unicode space separators (such as the no-break space).
@@ -126,6 +128,7 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss``, both ids are non-empty and the amounts are plain
     decimals that fit decimal(12,3) and decimal(12,2) without rounding.
     """
+    ship_package(feed.sparkSession)
     trimmed = strip_blanks(F.col("payload"))
     marked = feed.withColumn("_ignored", (trimmed == "") | (trimmed == HEADER))
     is_csv = F.col("source_file").endswith(".csv")
