@@ -69,6 +69,14 @@ def training_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def training_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Saved and error counts of the latest training run (training first if none has run)."""
+    table = stored(spark, root, "training_results")
+    found = table.latest()
+    results = table.read(found[0]) if found else run_training(spark, root)
+    return training_summary(results)
+
+
 def train_demand_models(spark: SparkSession, root: str, min_history: int = 30) -> DataFrame:
     """Nightly training: one boosted-tree demand model per eligible series."""
     return run_training(spark, root, min_history).select(*SERIES, "n", "status", "error")
