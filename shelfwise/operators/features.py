@@ -77,13 +77,28 @@ def eligible_series(features: DataFrame, min_history: int) -> DataFrame:
     )
 
 
-def training_frame(features: DataFrame, eligible: DataFrame) -> DataFrame:
+def eligible_rows(features: DataFrame, min_history: int) -> DataFrame:
+    """Feature rows of series with at least ``min_history`` rows and non-null ids.
+
+    The count is a window over the series partition the features are already
+    clustered by, so the feature pipeline runs once and no join is needed.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy(*SERIES))
+    named = features.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
+    return named.withColumn("_n", n).where(F.col("_n") >= min_history).drop("_n")
+
+
+def training_frame(features: DataFrame, eligible: DataFrame | None = None, min_history: int | None = None) -> DataFrame:
     """The numeric matrix the trainer fits: target ``y`` and inputs ``x1`` .. ``x6``.
 
-    Inputs are the model inputs in order, as doubles, with null as 0 and flags
-    as 1/0; rows whose target is NaN are dropped.
+    Rows are those of eligible series, given either as a table of series or as
+    ``min_history``. Inputs are the model inputs in order, as doubles, with null
+    as 0 and flags as 1/0; rows whose target is NaN are dropped.
     """
-    kept = features.join(eligible.select(*SERIES), list(SERIES), "left_semi")
+    if eligible is not None:
+        kept = features.join(eligible.select(*SERIES), list(SERIES), "left_semi")
+    else:
+        kept = eligible_rows(features, min_history)
     xs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"x{i}") for i, c in enumerate(MODEL_INPUTS, 1)]
     framed = kept.select("store_id", "sku_id", "d", F.col("qty").cast("double").alias("y"), *xs)
     return framed.where(~F.isnan("y"))

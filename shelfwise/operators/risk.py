@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import SERIES
+from shelfwise.operators import sales
+
+
+def demand_window(as_of, window_days: int = 28) -> tuple[str, str]:
+    """First and last day (ISO text) of the ``window_days`` days ending on ``as_of``."""
+    end = dt.date.fromisoformat(str(as_of)[:10])
+    return (end - dt.timedelta(days=window_days - 1)).isoformat(), end.isoformat()
 
 
 def days_of_cover(inventory: DataFrame, daily: DataFrame, as_of, lead_days: int = 7, window_days: int = 28) -> DataFrame:
@@ -46,6 +55,13 @@ def days_of_cover(inventory: DataFrame, daily: DataFrame, as_of, lead_days: int
     )
 
 
+def cover_from_lines(inventory: DataFrame, pos_lines: DataFrame, as_of, lead_days: int = 7, window_days: int = 28) -> DataFrame:
+    """Days of cover straight from sales lines, reading only the lines of the demand window."""
+    first, last = demand_window(as_of, window_days)
+    daily = sales.daily_sales(sales.lines_between(pos_lines, first, last))
+    return days_of_cover(inventory, daily, as_of, lead_days, window_days)
+
+
 def public_cover(cover: DataFrame) -> DataFrame:
     return cover.drop("_sold")
 

@@ -23,6 +23,18 @@ def daily_sales(pos_lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_between(pos_lines: DataFrame, first_day, last_day) -> DataFrame:
+    """Sales lines whose sale day lies in ``[first_day, last_day]``.
+
+    The bounds are put on ``txn_ts`` itself, so Parquet can skip row groups by
+    their min/max statistics; a filter on the day of ``txn_ts`` could not be
+    pushed into the scan.
+    """
+    start = F.lit(first_day).cast("date").cast("timestamp_ntz")
+    stop = F.date_add(F.lit(last_day).cast("date"), 1).cast("timestamp_ntz")
+    return pos_lines.where((F.col("txn_ts") >= start) & (F.col("txn_ts") < stop))
+
+
 def pos_lines_dedup(pos_lines: DataFrame) -> DataFrame:
     """Keep each sale once, with its first landing time and its number of copies.
 

@@ -80,7 +80,8 @@ def fit_per_series(
     """
     ship_package(spark)
     params = {**DEFAULT_PARAMS, **(params or {})}
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
+    # Several small CPU-heavy tasks per core even out series of different lengths.
+    n_parts = partitions or max(spark.sparkContext.defaultParallelism * 4, 1)
     inputs = frame.select(*SERIES, "d", "y", *INPUTS).repartition(n_parts, *SERIES)
     return inputs.groupBy(*SERIES).applyInPandas(_fitter(params, frozenset(fail_series)), FIT_SCHEMA)
 

@@ -11,7 +11,7 @@ from shelfwise.plans.common import ACTIVITY_END, tables, write_table
 def _inputs(spark: SparkSession, root: str, as_of: str):
     t = tables(spark, root)
     daily = sales.daily_sales(t.pos_lines)
-    cover = risk.days_of_cover(t.inventory, daily, as_of)
+    cover = risk.cover_from_lines(t.inventory, t.pos_lines, as_of)
     anomalies = forecast.detect_anomalies(forecast.baseline_scored_history(daily, t.calendar))
     return t, cover, anomalies
 

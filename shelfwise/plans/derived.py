@@ -156,8 +156,7 @@ group by all having count(*) >= 30
 def training_frame(spark: SparkSession, root: str, min_history: int = 30) -> DataFrame:
     """The numeric matrix the trainer fits, for eligible series."""
     t = tables(spark, root)
-    feats = _features(t)
-    return features.training_frame(feats, features.eligible_series(feats, min_history))
+    return features.training_frame(_features(t), min_history=min_history)
 
 
 TRAINING_FRAME_SQL = f"""

@@ -22,7 +22,7 @@ def _scored(t) -> DataFrame:
 
 
 def _cover(t, as_of: str = ACTIVITY_END) -> DataFrame:
-    return risk.days_of_cover(t.inventory, sales.daily_sales(t.pos_lines), as_of)
+    return risk.cover_from_lines(t.inventory, t.pos_lines, as_of)
 
 
 def baseline_scored_history(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +128,7 @@ from a left join skus k using (sku_id)
 def days_of_cover(spark: SparkSession, root: str, as_of: str = ACTIVITY_END, lead_days: int = 7) -> DataFrame:
     """Days of cover and stockout risk per series on the as-of day."""
     t = tables(spark, root)
-    return risk.public_cover(risk.days_of_cover(t.inventory, sales.daily_sales(t.pos_lines), as_of, lead_days))
+    return risk.public_cover(risk.cover_from_lines(t.inventory, t.pos_lines, as_of, lead_days))
 
 
 DAYS_OF_COVER_SQL = f"""

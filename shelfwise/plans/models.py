@@ -43,11 +43,15 @@ def run_training(
     """Train, store models, upsert the registry; returns the stored per-series results."""
     ship_package(spark)
     t = tables(spark, root)
-    feats = _features(t)
-    eligible = features.eligible_series(feats, min_history)
-    frame = features.training_frame(feats, eligible)
-    fitted = training.fit_per_series(spark, frame, params=params, fail_series=fail_series)
     summary = {"run_at": run_at, "min_history": min_history}
+    # The matrix is written first: it cuts the lineage before the long CPU-bound
+    # fit (a lost executor refits from the stored matrix, not from raw lines) and
+    # keeps the fit's explicit partitioning by series from being folded into the
+    # feature window's shuffle.
+    frame = publish_and_read(
+        stored(spark, root, "training_frame"), features.training_frame(_features(t), min_history=min_history), meta=summary
+    )
+    fitted = training.fit_per_series(spark, frame, params=params, fail_series=fail_series)
     results = publish_and_read(stored(spark, root, "training_results"), fitted, meta=summary)
 
     models = stored(spark, root, "demand_models")

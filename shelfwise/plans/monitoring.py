@@ -94,7 +94,7 @@ def alerts(spark: SparkSession, root: str, as_of: str = ACTIVITY_END, anomaly_da
     t = tables(spark, root)
     daily = sales.daily_sales(t.pos_lines)
     day = F.lit(as_of).cast("date")
-    cover = risk.public_cover(risk.days_of_cover(t.inventory, daily, as_of))
+    cover = risk.public_cover(risk.cover_from_lines(t.inventory, t.pos_lines, as_of))
     stock_risk = cover.where("at_risk").select(
         F.lit("stock_risk").alias("alert_type"), *SERIES, day.alias("d"), F.lit(None).cast("string").alias("test_name"),
         F.format_string(
