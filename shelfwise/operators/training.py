@@ -86,6 +86,68 @@ def fit_per_series(
     return inputs.groupBy(*SERIES).applyInPandas(_fitter(params, frozenset(fail_series)), FIT_SCHEMA)
 
 
+BACKTEST_SCHEMA = T.StructType(
+    [
+        T.StructField("store_id", T.StringType()),
+        T.StructField("sku_id", T.StringType()),
+        T.StructField("n_train", T.LongType()),
+        T.StructField("n_test", T.LongType()),
+        T.StructField("model_mae", T.DoubleType()),
+        T.StructField("baseline_mae", T.DoubleType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def _backtester(params: dict, cutoff, baseline_input: str):
+    def backtest_series(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["d", "y", *INPUTS], kind="mergesort")
+        train = rows[rows["d"] < cutoff]
+        test = rows[rows["d"] >= cutoff]
+        out = {
+            "store_id": rows["store_id"].iloc[0], "sku_id": rows["sku_id"].iloc[0],
+            "n_train": len(train), "n_test": len(test), "model_mae": None, "baseline_mae": None, "error": None,
+        }
+        try:
+            model = boosting.fit(train[list(INPUTS)].to_numpy(np.float64), train["y"].to_numpy(np.float64), **params)
+            y = test["y"].to_numpy(np.float64)
+            predicted = np.maximum(boosting.predict(model, test[list(INPUTS)].to_numpy(np.float64)), 0.0)
+            out["model_mae"] = float(np.mean(np.abs(predicted - y)))
+            out["baseline_mae"] = float(np.mean(np.abs(test[baseline_input].to_numpy(np.float64) - y)))
+        except Exception as exc:
+            out["error"] = f"{type(exc).__name__}: {exc}"
+        return pd.DataFrame([out])
+
+    return backtest_series
+
+
+def backtest_per_series(
+    spark: SparkSession,
+    frame: DataFrame,
+    cutoff,
+    params: dict | None = None,
+    partitions: int | None = None,
+    baseline_input: str = "x3",
+) -> DataFrame:
+    """Held-out accuracy per series: fit on rows before ``cutoff``, score the rows from it on.
+
+    The baseline is the trailing-mean input column (``x3``), which is the
+    trailing-mean forecast when the frame is built from features that exclude
+    the current day. Series with no rows on one side of the cutoff are left out.
+    """
+    ship_package(spark)
+    params = {**DEFAULT_PARAMS, **(params or {})}
+    day = pd.Timestamp(cutoff).date()
+    n_parts = partitions or max(spark.sparkContext.defaultParallelism * 4, 1)
+    sides = frame.groupBy(*SERIES).agg(
+        F.count(F.when(F.col("d") < F.lit(day), F.lit(1))).alias("_a"),
+        F.count(F.when(F.col("d") >= F.lit(day), F.lit(1))).alias("_b"),
+    ).where((F.col("_a") > 0) & (F.col("_b") > 0))
+    kept = frame.join(sides.select(*SERIES), list(SERIES), "left_semi")
+    inputs = kept.select(*SERIES, "d", "y", *INPUTS).repartition(n_parts, *SERIES)
+    return inputs.groupBy(*SERIES).applyInPandas(_backtester(params, day, baseline_input), BACKTEST_SCHEMA)
+
+
 def merge_models(previous: DataFrame | None, fitted: DataFrame, trained_at) -> DataFrame:
     """The model store after a run: saved series replace their old artifact, others keep theirs."""
     saved = fitted.where(F.col("status") == "saved").select(

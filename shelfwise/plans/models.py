@@ -8,6 +8,8 @@ the old one) and upserts the registry. Inference reads the newest model store.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,6 +139,25 @@ where updated_at < timestamp '2025-07-01 02:00:00' - interval 30 day
 """
 
 
+def model_backtest(spark: SparkSession, root: str, as_of: str = ACTIVITY_END, holdout_days: int = 28, min_history: int = 30) -> DataFrame:
+    """Held-out accuracy of the per-series model against the trailing-mean baseline.
+
+    Features exclude the current day from the trailing mean, so nothing of a
+    held-out day leaks into its inputs. Each eligible series is fitted on its
+    rows before the last ``holdout_days`` days up to ``as_of`` and scored on
+    those days; ``model_mae`` below ``baseline_mae`` means the model beats the
+    trailing mean. The matrix is written first, as for the nightly training.
+    """
+    t = tables(spark, root)
+    daily = sales.daily_sales(t.pos_lines)
+    position = stock.inventory_position(t.inventory, t.promos, t.calendar)
+    feats = features.demand_features(daily, t.calendar, position, include_current=False)
+    cutoff = (dt.date.fromisoformat(as_of) - dt.timedelta(days=holdout_days - 1)).isoformat()
+    frame = features.training_frame(feats.where(F.col("d") <= F.lit(as_of).cast("date")), min_history=min_history)
+    stored_frame = publish_and_read(stored(spark, root, "backtest_frame"), frame, meta={"cutoff": cutoff})
+    return training.backtest_per_series(spark, stored_frame, cutoff)
+
+
 def latest_models(spark: SparkSession, root: str) -> DataFrame:
     """The newest model store, training one first if none exists yet."""
     models = stored(spark, root, "demand_models")

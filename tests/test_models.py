@@ -113,3 +113,17 @@ def test_training_run_counts_and_registry(spark, small):
     forecast = models.forecast_next_day(spark, small)
     assert forecast.where(F.col("forecast") < 0).count() == 0
     assert forecast.where(F.col("method") == "model").count() == summary.saved
+
+
+def test_backtest_on_planted_series(spark):
+    ship_package(spark)
+    cols = "store_id string, sku_id string, d date, y double, x1 double, x2 double, x3 double, x4 double, x5 double, x6 double"
+    df = spark.createDataFrame(_planted_series(300), cols)
+    out = training.backtest_per_series(spark, df, "2024-09-27").collect()[0]
+    assert out.n_train == 270 and out.n_test == 30 and out.error is None
+    assert out.model_mae < 0.6 * out.baseline_mae
+
+
+def test_backtest_job_runs(spark, small):
+    rows = models.model_backtest(spark, small).collect()
+    assert rows and all(r.error is None and r.n_test > 0 and r.model_mae >= 0 for r in rows)
