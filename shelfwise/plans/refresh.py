@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import SERIES, SERIES_DAY
+from shelfwise.functions.columns import SERIES, SERIES_DAY, month_start
 from shelfwise.operators import features, sales, stock
 from shelfwise.sources.versioned import VersionedTable, new_version
 
@@ -28,8 +28,7 @@ def _add(a: Column, b: Column) -> Column:
     )
 
 
-def merge_daily_sums(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add per-key partial sums of new lines to a stored daily sales table (null-safe keys)."""
+def _add_sums(previous: DataFrame, delta: DataFrame) -> DataFrame:
     p = previous.select(
         *[F.col(k).alias(f"p_{k}") for k in SERIES_DAY], F.col("qty").alias("p_qty"),
         F.col("revenue").alias("p_rev"), F.lit(True).alias("_p"),
@@ -51,6 +50,24 @@ def merge_daily_sums(previous: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def merge_daily_sums(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add per-key partial sums of new lines to a stored daily sales table (null-safe keys).
+
+    Only months that the new lines touch can change. Rows of other months are
+    copied through an anti-join against the touched months (a short list,
+    broadcast), so they are scanned and written but never shuffled; the full
+    outer merge by key runs over the touched months alone.
+    """
+    month = month_start("d")
+    touched = F.broadcast(delta.select(month.alias("_m")).distinct())
+    keyed = previous.withColumn("_pm", month)
+    on = F.col("_pm").eqNullSafe(F.col("_m"))
+    kept = keyed.join(touched, on, "left_anti").drop("_pm")
+    changed = keyed.join(touched, on, "left_semi").drop("_pm")
+    cols = ["d", "store_id", "sku_id", "qty", "revenue"]
+    return kept.select(*cols).unionByName(_add_sums(changed, delta).select(*cols))
+
+
 def bootstrap_daily_sales(table: VersionedTable, pos_lines: DataFrame, cutoff: str) -> str:
     """First build of a stored daily sales table from the lines landed up to ``cutoff``."""
     landed = pos_lines.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
