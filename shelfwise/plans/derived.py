@@ -265,12 +265,12 @@ def refresh_all_derived(spark: SparkSession, root: str) -> DataFrame:
     """
     t = tables(spark, root)
     run = new_version()
-    daily = write_table(spark, root, "daily_sales", _daily(t), version=run)
-    position = write_table(spark, root, "inventory_position", _position(t), version=run)
-    otif = write_table(spark, root, "otif_lines", delivery.otif_lines(t.shipments), version=run)
-    stockout = write_table(spark, root, "stockout_daily", stock.stockout_daily(daily, position), version=run)
+    daily = write_table(spark, root, "daily_sales", _daily(t), meta={"run": run})
+    position = write_table(spark, root, "inventory_position", _position(t), meta={"run": run})
+    otif = write_table(spark, root, "otif_lines", delivery.otif_lines(t.shipments), meta={"run": run})
+    stockout = write_table(spark, root, "stockout_daily", stock.stockout_daily(daily, position), meta={"run": run})
     feats = write_table(
-        spark, root, "demand_features", features.demand_features(daily, t.calendar, position), version=run
+        spark, root, "demand_features", features.demand_features(daily, t.calendar, position), meta={"run": run}
     )
     counts = [
         (name, df.count())

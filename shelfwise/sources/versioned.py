@@ -103,10 +103,12 @@ class VersionedTable:
         """Write ``df`` as a new version and record it; returns the version name.
 
         Publishing a version that is already recorded does nothing, so a retried
-        or replayed step with the same version name is harmless.
+        or replayed step with the same version name is harmless. A freshly
+        generated name cannot be recorded yet, so only given names are checked.
         """
-        version = version or new_version()
-        if self.has_version(version):
+        if version is None:
+            version = new_version()
+        elif self.has_version(version):
             return version
         writer = df.write.mode("overwrite")
         if partition_by:
