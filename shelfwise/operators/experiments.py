@@ -8,6 +8,25 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import hash_bucket
 
 
+def assign_bucket(df: DataFrame, keys, n: int = 100, salt: str = "") -> DataFrame:
+    """``df`` with ``bucket``: a stable bucket in ``[0, n)`` from the key columns joined by ``|`` and the salt."""
+    parts = [F.col(k) for k in keys] + ([F.lit(salt)] if salt else [])
+    text = F.concat_ws("|", *parts)
+    return df.withColumn("bucket", hash_bucket(text, n))
+
+
+def sample_rows(df: DataFrame, keys, percent: int, salt: str = "") -> DataFrame:
+    """Repeatable sample: rows whose key bucket (of 100) is below ``percent``; rows with a null key are left out.
+
+    The choice depends only on the key, so rows sharing a key are kept or
+    dropped together and the sample does not depend on partitioning.
+    """
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    return assign_bucket(df.where(complete), keys, 100, salt).where(F.col("bucket") < percent).drop("bucket")
+
+
 def assign_store_groups(stores: DataFrame, salt: str = "ab", split: int = 50) -> DataFrame:
     """Arm A or B per store from a hash of its id, so the arm never changes between runs."""
     bucket = hash_bucket(F.concat(F.col("store_id"), F.lit("|" + salt)))
@@ -22,9 +41,7 @@ def sample_series(pos_lines: DataFrame, percent: int = 10, salt: str = "42") ->
     The choice depends only on the series key, so a series is kept whole or not
     at all, whatever the partitioning; the filter runs inside the scan's stage.
     """
-    key = F.concat_ws("|", F.col("store_id"), F.col("sku_id"), F.lit(salt))
-    keep = F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & (hash_bucket(key) < percent)
-    return pos_lines.where(keep)
+    return sample_rows(pos_lines, ["store_id", "sku_id"], percent, salt)
 
 
 def compare_store_groups(metric: DataFrame, arms: DataFrame) -> DataFrame:
