@@ -49,9 +49,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, root: str, *parts: str) -> str:
-    """Folder for the outputs derived from the table folder ``root``."""
+    """Folder for the outputs derived from the table folder ``root``.
+
+    The folder is keyed by the data folder and the library version, so stored
+    tables and stream checkpoints written by another release are never resumed
+    with different semantics.
+    """
+    from shelfwise import __version__
+
     tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "shelfwise", tag, *parts])
+    return "/".join([shared_dir(spark), "shelfwise", __version__, tag, *parts])
 
 
 def new_version() -> str:
