@@ -40,7 +40,3 @@ def hash_bucket(text: Column, n: int = 100) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, null when the denominator is <= 0 or null."""
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))
-
-
-def to_double(c) -> Column:
-    return F.col(c).cast("double") if isinstance(c, str) else c.cast("double")

@@ -9,7 +9,6 @@ until the new one is complete) and returns the stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import delivery, features, sales, stock
 from shelfwise.plans.common import ACTIVITY_END, ACTIVITY_START, stored, tables, write_table
