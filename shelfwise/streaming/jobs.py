@@ -113,8 +113,14 @@ def stream_current_shipments(
         if table.has_version(version):
             return
         previous = _latest_or_empty(spark, table, schema).select(*delivery.SHIPMENT_COLUMNS)
-        merged = delivery.current_shipments(previous.unionByName(batch.select(*delivery.SHIPMENT_COLUMNS)))
-        table.publish(merged, version=version)
+        arrived = batch.select(*delivery.SHIPMENT_COLUMNS)
+        # Only lines with a new version can change; null sku_id is a line value of its own.
+        keys = arrived.select(F.col("po_id").alias("_po"), F.col("sku_id").alias("_sku")).distinct()
+        on = (F.col("po_id") == F.col("_po")) & F.col("sku_id").eqNullSafe(F.col("_sku"))
+        kept = previous.join(keys, on, "left_anti")
+        touched = previous.join(keys, on, "left_semi")
+        merged = delivery.current_shipments(touched.unionByName(arrived))
+        table.publish(kept.unionByName(merged.select(*kept.columns)), version=version)
 
     return _finish(_start(shipments, checkpoint, trigger, handle), trigger)
 

@@ -119,3 +119,20 @@ def test_feed_stream_restart_processes_each_file_once(spark, small, tmp_path):
     jobs.stream_sales_feed(spark, jobs.table_stream(spark, landing, "sales_feed"), store, checkpoint, jobs.DRAIN)
     good = store.read("lines", ingest.LINES_SCHEMA).where("status = 'good'").drop("batch", "payload", "status")
     assert rows(good) == rows(ingest.ingest_sales_feed(spark, small), good.columns)
+
+
+def test_current_shipments_stream_tolerates_out_of_order_versions(spark, odd, tmp_path):
+    shipments = read_table(spark, odd, "shipments")
+    landing = str(tmp_path / "landing")
+    # Newest versions land first, so older versions keep arriving after newer ones.
+    parts = _land(spark, shipments, landing, "shipments", 3, [F.desc("updated_at"), "po_id", "sku_id"])
+    for path, part in parts:
+        _drop_file(part, path)
+    table = VersionedTable(spark, str(tmp_path / "current"))
+    jobs.stream_current_shipments(
+        spark, jobs.table_stream(spark, landing, "shipments", 1), table, str(tmp_path / "ck"), jobs.DRAIN
+    )
+    assert table.log().count() == 3
+    assert rows(table.read(), list(derived.delivery.SHIPMENT_COLUMNS)) == rows(
+        derived.delivery.current_shipments(shipments)
+    )
