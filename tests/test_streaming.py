@@ -136,3 +136,33 @@ def test_current_shipments_stream_tolerates_out_of_order_versions(spark, odd, tm
     assert rows(table.read(), list(derived.delivery.SHIPMENT_COLUMNS)) == rows(
         derived.delivery.current_shipments(shipments)
     )
+
+
+def test_stockout_stream_with_late_sales(spark, small, tmp_path):
+    lines = read_table(spark, small, "pos_lines")
+    inventory = read_table(spark, small, "inventory")
+    landing = str(tmp_path / "landing")
+    base, checkpoint = str(tmp_path / "so"), str(tmp_path / "ck")
+
+    def run():
+        jobs.stream_stockout_flags(
+            spark,
+            jobs.table_stream(spark, landing, "pos_lines", 1),
+            jobs.table_stream(spark, landing, "inventory", 1),
+            read_table(spark, small, "promos"),
+            read_table(spark, small, "calendar"),
+            base,
+            checkpoint,
+            jobs.DRAIN,
+        )
+
+    parts = _land(spark, lines, landing, "pos_lines", 3, ["loaded_at", "txn_ts", "store_id", "sku_id", "qty"])
+    _drop_file(inventory, f"{landing}/inventory_000.parquet")
+    _drop_file(parts[0][1], parts[0][0])
+    run()
+    # The later landings carry lines for days already flagged.
+    for path, part in parts[1:]:
+        _drop_file(part, path)
+    run()
+    got = VersionedTable(spark, f"{base}/stockout_daily").read()
+    assert rows(got) == rows(derived.stockout_daily(spark, small), got.columns)
