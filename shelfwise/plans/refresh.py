@@ -105,6 +105,32 @@ def touched_series(lines: DataFrame) -> DataFrame:
     return lines.select(*SERIES).distinct()
 
 
+def refresh_changed(previous: DataFrame, changed_keys: DataFrame, recompute, keys) -> DataFrame:
+    """Replace the rows of changed keys with a recomputation; carry the other rows over.
+
+    ``recompute(restrict)`` builds the new rows for the changed keys, where
+    ``restrict(df)`` keeps the rows of ``df`` whose keys changed; inputs are
+    thereby cut to the changed keys before any expensive step. Keys match null
+    to null, so a null key is a key too.
+    """
+    keys = list(keys)
+    renamed = changed_keys.select(*[F.col(k).alias(f"_c_{k}") for k in keys]).distinct()
+
+    def condition():
+        cond = None
+        for k in keys:
+            c = F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+            cond = c if cond is None else cond & c
+        return cond
+
+    def restrict(df: DataFrame) -> DataFrame:
+        return df.join(renamed, condition(), "left_semi")
+
+    kept = previous.join(renamed, condition(), "left_anti")
+    fresh = recompute(restrict)
+    return kept.unionByName(fresh.select(*kept.columns))
+
+
 def refresh_demand_features(
     previous: DataFrame, daily_now: DataFrame, calendar: DataFrame, position: DataFrame, touched: DataFrame
 ) -> DataFrame:
@@ -115,19 +141,11 @@ def refresh_demand_features(
     rows, so recomputing touched series and carrying over the rest equals a
     full rebuild.
     """
-    keys = touched.select(*[F.col(k).alias(f"_t_{k}") for k in SERIES])
-
-    def only_touched(df: DataFrame) -> DataFrame:
-        cond = F.col("store_id").eqNullSafe(F.col("_t_store_id")) & F.col("sku_id").eqNullSafe(F.col("_t_sku_id"))
-        return df.join(keys, cond, "left_semi")
-
-    def untouched(df: DataFrame) -> DataFrame:
-        cond = F.col("store_id").eqNullSafe(F.col("_t_store_id")) & F.col("sku_id").eqNullSafe(F.col("_t_sku_id"))
-        return df.join(keys, cond, "left_anti")
-
-    recomputed = features.demand_features(only_touched(daily_now), calendar, only_touched(position))
-    return untouched(previous).select(*features.FEATURE_COLUMNS).unionByName(
-        recomputed.select(*features.FEATURE_COLUMNS)
+    return refresh_changed(
+        previous.select(*features.FEATURE_COLUMNS),
+        touched,
+        lambda restrict: features.demand_features(restrict(daily_now), calendar, restrict(position)),
+        SERIES,
     )
 
 
