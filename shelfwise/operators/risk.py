@@ -102,3 +102,71 @@ def exposure_candidates(anomalies: DataFrame, cover: DataFrame, start, end) -> D
     )
     stocked = cover.where(F.col("on_hand") > 0).select(*SERIES, "on_hand")
     return low.join(stocked, list(SERIES), "inner").select(*SERIES, "low_days", "min_z", "on_hand")
+
+
+def store_lead_times(shipments: DataFrame, quantile: float = 0.9, accuracy: int = 10000) -> DataFrame:
+    """Per store, a high quantile of order-to-delivery days over purchase-order lines.
+
+    A line is opened by its first version, so its lead time runs from the date
+    of its earliest ``updated_at`` to its delivery date; lines not yet delivered
+    or delivered before they were opened are left out. The quantile is a
+    mergeable sketch per store.
+    """
+    lines = shipments.groupBy("po_id", "sku_id").agg(
+        F.first("store_id").alias("store_id"),
+        F.to_date(F.min("updated_at")).alias("_opened"),
+        F.max("delivered_date").alias("_delivered"),
+    )
+    days = F.datediff("_delivered", "_opened")
+    timed = lines.where(F.col("_delivered").isNotNull() & (days >= 0)).select("store_id", days.alias("_days"))
+    return timed.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("lead_lines"),
+        F.greatest(F.percentile_approx("_days", quantile, accuracy), F.lit(1)).cast("int").alias("lead_days"),
+    )
+
+
+def reorder_points(
+    inventory: DataFrame,
+    pos_lines: DataFrame,
+    shipments: DataFrame,
+    as_of,
+    window_days: int = 28,
+    service_z: float = 1.645,
+    lead_quantile: float = 0.9,
+) -> DataFrame:
+    """Safety stock and reorder point per series on ``as_of``.
+
+    Daily demand mean and sample deviation are taken over the ``window_days``
+    days ending on ``as_of``, days without sales counting 0, from the day sums
+    and sums of squares (so no dense grid is built). With the store's lead time
+    L: safety stock = z x deviation x sqrt(L) and reorder point = mean x L +
+    safety stock; a series is below its reorder point when stock on hand plus
+    open orders is.
+    """
+    first, last = demand_window(as_of, window_days)
+    daily = sales.daily_sales(sales.lines_between(pos_lines, first, last))
+    moments = daily.where(F.col("qty").isNotNull()).groupBy(*SERIES).agg(
+        F.sum(F.col("qty").cast("double")).alias("_s"),
+        F.sum(F.pow(F.col("qty").cast("double"), 2)).alias("_q"),
+    )
+    cover = days_of_cover(inventory, daily, as_of, window_days=window_days)
+    n = float(window_days)
+    s_ = F.coalesce(F.col("_s"), F.lit(0.0))
+    q_ = F.coalesce(F.col("_q"), F.lit(0.0))
+    mean = s_ / n
+    sd = F.sqrt(F.greatest((q_ - s_ * s_ / n) / (n - 1), F.lit(0.0)))
+    joined = cover.select(*SERIES, "on_hand", "on_order").join(moments, list(SERIES), "left").join(
+        store_lead_times(shipments, lead_quantile), "store_id", "left"
+    )
+    safety = F.lit(service_z) * sd * F.sqrt(F.col("lead_days").cast("double"))
+    point = mean * F.col("lead_days") + safety
+    return joined.select(
+        *SERIES,
+        mean.alias("demand"),
+        sd.alias("demand_sd"),
+        "lead_days",
+        safety.alias("safety_stock"),
+        point.alias("reorder_point"),
+        (F.col("on_hand") + F.col("on_order")).alias("stock_position"),
+        F.coalesce((F.col("on_hand") + F.col("on_order")).cast("double") < point, F.lit(False)).alias("below_reorder_point"),
+    )

@@ -164,6 +164,12 @@ from c where t > 0 and t * 14 - (on_hand + on_order) * 28 > 0
 """
 
 
+def reorder_points(spark: SparkSession, root: str, as_of: str = ACTIVITY_END) -> DataFrame:
+    """Safety stock and reorder point per series from recent demand spread and store lead times."""
+    t = tables(spark, root)
+    return risk.reorder_points(t.inventory, t.pos_lines, t.shipments, as_of)
+
+
 def markdown_candidates(spark: SparkSession, root: str, target_days: int = 14) -> DataFrame:
     """Series with far more stock than demand needs."""
     t = tables(spark, root)
