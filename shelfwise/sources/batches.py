@@ -40,12 +40,20 @@ class CommittedBatches:
     def is_committed(self, batch: str) -> bool:
         return self.commits().where(F.col("batch") == batch).limit(1).count() > 0
 
-    def write(self, batch: str, outputs: dict[str, DataFrame]) -> bool:
-        """Write every output of ``batch`` and then commit it; False when it was already committed."""
+    def write(self, batch: str, outputs: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> bool:
+        """Write every output of ``batch`` and then commit it; False when it was already committed.
+
+        ``partition_by`` names, per output, columns to partition its files by, so
+        later reads that filter or semi-join on them prune whole folders.
+        """
         if self.is_committed(batch):
             return False
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.base}/{name}/batch={batch}")
+            writer = df.write.mode("overwrite")
+            cols = (partition_by or {}).get(name)
+            if cols:
+                writer = writer.partitionBy(*cols)
+            writer.parquet(f"{self.base}/{name}/batch={batch}")
         entry = [(batch, int(time.time() * 1000))]
         self.spark.createDataFrame(entry, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         return True

@@ -145,6 +145,19 @@ def _semi(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
     return df.join(keys, list(cols), "left_semi")
 
 
+def _seen_snapshots(seen: CommittedBatches, touched: DataFrame) -> DataFrame:
+    """Recorded snapshots of the touched series-days.
+
+    Snapshots are stored partitioned by day. The distinct days a batch touches
+    are bounded by the calendar (a few hundred at most), so they are read on the
+    driver and turned into a partition filter: each batch reads only the day
+    folders it needs, not the whole history.
+    """
+    days = [r.d for r in touched.select("d").distinct().collect()]
+    rows = seen.read("inventory", SCHEMAS["inventory"]).drop("batch").where(F.col("as_of_date").isin(days))
+    return _semi(rows.withColumnRenamed("as_of_date", "d"), touched, SERIES_DAY).withColumnRenamed("d", "as_of_date")
+
+
 def stream_inventory_position(
     spark: SparkSession,
     inventory: DataFrame,
@@ -174,15 +187,14 @@ def stream_inventory_position(
         batch = batch.persist()
         new_inv = batch.where(F.col("_kind") == "inventory").select(*SCHEMAS["inventory"].fieldNames())
         new_promos = batch.where(F.col("_kind") == "promos").select(*SCHEMAS["promos"].fieldNames())
-        seen.write(version, {"inventory": new_inv, "promos": new_promos})
-        all_inv = seen.read("inventory", SCHEMAS["inventory"]).drop("batch")
+        seen.write(version, {"inventory": new_inv, "promos": new_promos}, {"inventory": ["as_of_date"]})
         all_promos = seen.read("promos", SCHEMAS["promos"]).drop("batch")
         touched = (
             new_inv.select(F.col("as_of_date").alias("d"), *SERIES)
             .unionByName(stock.promo_days(new_promos, calendar).select(*SERIES_DAY))
             .distinct()
         )
-        snaps = _semi(all_inv.withColumnRenamed("as_of_date", "d"), touched, SERIES_DAY).withColumnRenamed("d", "as_of_date")
+        snaps = _seen_snapshots(seen, touched)
         recomputed = stock.inventory_position(snaps, _semi(all_promos, touched.select(*SERIES).distinct(), SERIES), calendar)
         previous = _latest_or_empty(spark, table, position_schema)
         kept = previous.join(touched, list(SERIES_DAY), "left_anti")
@@ -237,7 +249,7 @@ def stream_stockout_flags(
         batch = batch.persist()
         new_lines = batch.where(F.col("_kind") == "sales").select(*SCHEMAS["pos_lines"].fieldNames())
         new_inv = batch.where(F.col("_kind") == "inventory").select(*SCHEMAS["inventory"].fieldNames())
-        seen.write(version, {"inventory": new_inv})
+        seen.write(version, {"inventory": new_inv}, {"inventory": ["as_of_date"]})
         daily_now = add_daily_batch(spark, daily, new_lines, batch_id)
         touched = (
             new_lines.select(F.to_date("txn_ts").alias("d"), *SERIES)
@@ -245,8 +257,7 @@ def stream_stockout_flags(
             .where(F.col("d").isNotNull() & F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
             .distinct()
         )
-        all_inv = seen.read("inventory", SCHEMAS["inventory"]).drop("batch")
-        snaps = _semi(all_inv.withColumnRenamed("as_of_date", "d"), touched, SERIES_DAY).withColumnRenamed("d", "as_of_date")
+        snaps = _seen_snapshots(seen, touched)
         position = stock.inventory_position(snaps, _semi(promos, touched.select(*SERIES).distinct(), SERIES), calendar)
         rows = stock.stockout_daily(_semi(daily_now, touched, SERIES_DAY), position)
         previous = _latest_or_empty(spark, table, out_schema)
