@@ -79,6 +79,22 @@ def stream_stockout_flags(spark: SparkSession, root: str, trigger: dict = jobs.D
     return VersionedTable(spark, f"{base}/stockout_daily").read()
 
 
+def stream_demand_features(spark: SparkSession, root: str, trigger: dict = jobs.DRAIN) -> DataFrame:
+    """Demand features kept current from the stream of sales lines, recomputing touched series."""
+    base, checkpoint = _base(spark, root, "demand_features")
+    jobs.stream_demand_features(
+        spark,
+        jobs.table_stream(spark, root, "pos_lines"),
+        read_table(spark, root, "inventory"),
+        read_table(spark, root, "promos"),
+        read_table(spark, root, "calendar"),
+        base,
+        checkpoint,
+        trigger,
+    )
+    return VersionedTable(spark, f"{base}/demand_features").read()
+
+
 def feed_stream_store(spark: SparkSession, root: str) -> CommittedBatches:
     return CommittedBatches(spark, workspace(spark, root, "streams", "sales_feed", "batches"))
 

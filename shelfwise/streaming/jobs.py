@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.columns import SERIES, SERIES_DAY
 from shelfwise.operators import delivery, sales, stock
-from shelfwise.plans.refresh import merge_daily_sums
+from shelfwise.operators import features
+from shelfwise.plans.refresh import merge_daily_sums, refresh_changed
 from shelfwise.session import ship_package
 from shelfwise.sources import feed
 from shelfwise.sources.batches import CommittedBatches
@@ -35,6 +36,7 @@ from shelfwise.sources.versioned import VersionedTable
 # Production refresh intervals; runs that should drain what has landed and stop use availableNow.
 EVERY_5_MINUTES = {"processingTime": "5 minutes"}
 EVERY_15_MINUTES = {"processingTime": "15 minutes"}
+EVERY_HOUR = {"processingTime": "1 hour"}
 DRAIN = {"availableNow": True}
 
 DAILY_SCHEMA = "d date, store_id string, sku_id string, qty decimal(22,3), revenue decimal(22,2)"
@@ -268,6 +270,53 @@ def stream_stockout_flags(
     return _finish(_start(stream, checkpoint, trigger, handle), trigger)
 
 
+FEATURE_SCHEMA = (
+    "d date, store_id string, sku_id string, qty decimal(22,3), qty_lag1 decimal(22,3), qty_lag7 decimal(22,3), "
+    "qty_avg7 double, dow tinyint, is_holiday boolean, promo_active boolean"
+)
+
+
+def stream_demand_features(
+    spark: SparkSession,
+    lines: DataFrame,
+    inventory: DataFrame,
+    promos: DataFrame,
+    calendar: DataFrame,
+    base: str,
+    checkpoint: str,
+    trigger: dict = EVERY_HOUR,
+) -> StreamingQuery:
+    """Keep demand features current from a stream of sales lines.
+
+    Daily sales are maintained additively; every series with a line in the
+    batch is recomputed in full from its daily rows (a late day shifts the lags
+    of all later rows) and the other series are carried over. Stock snapshots
+    and promotions are read as they stand when the batch runs.
+    """
+    daily = VersionedTable(spark, f"{base}/daily_sales")
+    table = VersionedTable(spark, f"{base}/demand_features")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = _batch_version(batch_id)
+        if table.has_version(version):
+            return
+        batch = batch.persist()
+        daily_now = add_daily_batch(spark, daily, batch, batch_id)
+        touched = batch.select(*SERIES).distinct()
+        position = stock.inventory_position(inventory, promos, calendar)
+        previous = _latest_or_empty(spark, table, FEATURE_SCHEMA)
+        refreshed = refresh_changed(
+            previous.select(*features.FEATURE_COLUMNS),
+            touched,
+            lambda restrict: features.demand_features(restrict(daily_now), calendar, restrict(position)),
+            SERIES,
+        )
+        table.publish(refreshed, version=version)
+        batch.unpersist()
+
+    return _finish(_start(lines, checkpoint, trigger, handle), trigger)
+
+
 def stream_sales_feed(
     spark: SparkSession, feed_lines: DataFrame, store: CommittedBatches, checkpoint: str, trigger: dict = EVERY_5_MINUTES
 ) -> StreamingQuery:

@@ -27,6 +27,7 @@ PAIRS = [
     (streams.stream_inventory_position, derived.inventory_position),
     (streams.stream_stockout_flags, derived.stockout_daily),
     (streams.stream_sales_feed_ingest, ingest.ingest_sales_feed),
+    (streams.stream_demand_features, derived.demand_features),
 ]
 
 
@@ -166,3 +167,30 @@ def test_stockout_stream_with_late_sales(spark, small, tmp_path):
     run()
     got = VersionedTable(spark, f"{base}/stockout_daily").read()
     assert rows(got) == rows(derived.stockout_daily(spark, small), got.columns)
+
+
+def test_feature_stream_restarts_with_late_lines(spark, small, tmp_path):
+    lines = read_table(spark, small, "pos_lines")
+    landing = str(tmp_path / "landing")
+    parts = _land(spark, lines, landing, "pos_lines", 3, ["loaded_at", "txn_ts", "store_id", "sku_id", "qty"])
+    base, checkpoint = str(tmp_path / "f"), str(tmp_path / "ck")
+
+    def run():
+        jobs.stream_demand_features(
+            spark,
+            jobs.table_stream(spark, landing, "pos_lines", 1),
+            read_table(spark, small, "inventory"),
+            read_table(spark, small, "promos"),
+            read_table(spark, small, "calendar"),
+            base,
+            checkpoint,
+            jobs.DRAIN,
+        )
+
+    _drop_file(parts[0][1], parts[0][0])
+    run()
+    for path, part in parts[1:]:
+        _drop_file(part, path)
+    run()
+    got = VersionedTable(spark, f"{base}/demand_features").read()
+    assert rows(got) == rows(derived.demand_features(spark, small), got.columns)
