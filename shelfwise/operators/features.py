@@ -43,7 +43,7 @@ def demand_features(daily: DataFrame, calendar: DataFrame, position: DataFrame,
         "d", "store_id", "sku_id", "qty",
         F.lag("qty", 1).over(w).alias("qty_lag1"),
         F.lag("qty", 7).over(w).alias("qty_lag7"),
-        F.avg(F.col("qty").cast("double")).over(frame).cast("double").alias("qty_avg7"),
+        F.avg(F.col("qty").cast("double")).over(frame).alias("qty_avg7"),
         "dow", "is_holiday", "promo_active",
     )
     return featured.where(F.col("qty").isNotNull())
@@ -63,7 +63,7 @@ def calendar_lag_features(dense: DataFrame) -> DataFrame:
         "d", "store_id", "sku_id", "qty",
         F.first("qty").over(w.rangeBetween(-1, -1)).alias("qty_lag1"),
         F.first("qty").over(w.rangeBetween(-7, -7)).alias("qty_lag7"),
-        F.avg(F.col("qty").cast("double")).over(w.rangeBetween(-7, -1)).cast("double").alias("qty_avg7"),
+        F.avg(F.col("qty").cast("double")).over(w.rangeBetween(-7, -1)).alias("qty_avg7"),
     )
 
 

@@ -28,7 +28,7 @@ def baseline_scored_history(daily: DataFrame, calendar: DataFrame, lookback: int
     rows = daily.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull()).join(
         F.broadcast(calendar.select("d")), "d", "left_semi"
     )
-    mean = F.avg(F.col("qty").cast("double")).over(_series_window().rowsBetween(-lookback, -1)).cast("double")
+    mean = F.avg(F.col("qty").cast("double")).over(_series_window().rowsBetween(-lookback, -1))
     scored = rows.select(
         *SERIES_DAY,
         F.col("qty").cast("double").alias("qty"),
@@ -154,10 +154,11 @@ def lost_sales_estimate(inventory: DataFrame, daily: DataFrame, skus: DataFrame,
     """
     rows = daily.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("d").isNotNull())
     w = _series_window()
+    trailing = F.avg(F.col("qty").cast("double")).over(w.rowsBetween(-(lookback - 1), 0))
     sales_rows = rows.select(
         *SERIES_DAY,
         # Wrapped in a struct so a daily row whose mean is null still hides older rows.
-        F.struct(F.avg(F.col("qty").cast("double")).over(w.rowsBetween(-(lookback - 1), 0)).cast("double").alias("m")).alias("_mean"),
+        F.struct(trailing.alias("m")).alias("_mean"),
         F.lit(1).alias("_kind"),
     )
     outs = stock.stockout_days(inventory).select(
