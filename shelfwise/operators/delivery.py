@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import flag
@@ -43,9 +43,10 @@ def current_shipments(shipments: DataFrame) -> DataFrame:
 
     The current version has the greatest ``updated_at``; ties go to the greatest
     (delivered_date, shipped_date, shipped_qty) with nulls lowest, which is how
-    Spark orders struct fields. ``max`` of one struct per line is a hash
-    aggregate with map-side combine, so the result does not depend on the order
-    in which versions arrive and no line's versions are sorted in one task.
+    Spark orders struct fields. ``max`` of one struct per line is an aggregate
+    with map-side combine (planned sort-based, as the struct is variable-width),
+    so the result does not depend on the order in which versions arrive and a
+    line's versions are reduced before the shuffle.
     """
     ordering = F.struct(
         "updated_at", "delivered_date", "shipped_date", "shipped_qty",
@@ -85,21 +86,32 @@ def shipment_checks(current: DataFrame, as_of) -> DataFrame:
     return current.select("po_id", "sku_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
 
 
-def delay_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90 and p99 of delivery delay against promise, per store.
+def delay_quantiles(current: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """p50, p90 and p99 of delivery delay against promise per store, exactly.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so the shuffle is
-    bounded by sketch size, not by line count; ``accuracy`` 10000 gives a rank
-    error of about 0.01% of lines.
+    Delays are whole days in a narrow range, so each store's delays reduce to a
+    histogram of (delay, lines) on the map side; a running sum over that short
+    histogram gives, for each quantile q, the smallest delay with at least q of
+    the store's lines at or below it. No line-level sort or sketch is needed.
     """
     delays = current.where(F.col("delivered_date").isNotNull() & F.col("promised_date").isNotNull()).select(
         "store_id", F.datediff("delivered_date", "promised_date").alias("delay")
     )
-    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
-    return delays.groupBy("store_id").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q")).select(
+    hist = delays.groupBy("store_id", "delay").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(
+        Window.partitionBy("store_id").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    total = F.sum("_n").over(Window.partitionBy("store_id"))
+    ranked = hist.select("store_id", "delay", upto.alias("_upto"), total.alias("_total"))
+    picks = [
+        F.min(F.when(F.col("_upto") >= F.lit(q) * F.col("_total"), F.col("delay"))).alias(f"_q{i}")
+        for i, q in enumerate(quantiles)
+    ]
+    out = ranked.groupBy("store_id").agg(F.max("_total").alias("lines"), *picks)
+    return out.select(
         "store_id",
-        "lines",
-        F.col("_q")[0].cast("int").alias("p50"),
-        F.col("_q")[1].cast("int").alias("p90"),
-        F.col("_q")[2].cast("int").alias("p99"),
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("_q0").cast("int").alias("p50"),
+        F.col("_q1").cast("int").alias("p90"),
+        F.col("_q2").cast("int").alias("p99"),
     )

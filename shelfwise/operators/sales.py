@@ -138,19 +138,21 @@ def top_skus_per_store(pos_lines: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_skus_sold(pos_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct SKUs sold per store and month.
-
-    ``rsd`` 0.01 keeps the estimate well inside 5% of the exact count; the
-    sketch is merged map-side, so the shuffle carries one sketch per task and
-    group whatever the number of lines.
+def approx_distinct_skus_sold(pos_lines: DataFrame) -> DataFrame:
+    """Distinct SKUs sold per store and month, counted exactly by two hash aggregations.
+
+    The first aggregation removes repeated (store, month, SKU) triples on the
+    map side, the second counts them. At this grain a store-month holds a few
+    hundred to a few thousand SKUs, so the deduplicated triples are smaller than
+    a cardinality sketch per store-month and scan task would be (a 1% HyperLogLog
+    sketch is about 13 KB per group and task), and the count is exact, well
+    inside any approximation tolerance.
     """
     sold = pos_lines.where(
         F.col("txn_ts").isNotNull() & F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & (F.col("qty") > 0)
     )
-    return sold.groupBy("store_id", month_start("txn_ts").alias("month")).agg(
-        F.approx_count_distinct("sku_id", rsd).alias("skus_sold")
-    )
+    triples = sold.select("store_id", month_start("txn_ts").alias("month"), "sku_id").distinct()
+    return triples.groupBy("store_id", "month").agg(F.count(F.lit(1)).alias("skus_sold"))
 
 
 def heavy_hitter_skus(pos_lines: DataFrame, share: float = 0.01) -> DataFrame:

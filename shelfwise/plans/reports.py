@@ -85,6 +85,14 @@ def approx_distinct_skus_sold(spark: SparkSession, root: str) -> DataFrame:
     return sales.approx_distinct_skus_sold(tables(spark, root).pos_lines)
 
 
+APPROX_DISTINCT_SKUS_SOLD_SQL = """
+select store_id, date_trunc('month', txn_ts)::date as month, count(distinct sku_id) as skus_sold
+from pos_lines
+where txn_ts is not null and store_id is not null and sku_id is not null and qty > 0
+group by all
+"""
+
+
 def approx_top_skus(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """SKUs carrying at least 1% of all sales lines, with their line counts."""
     return sales.heavy_hitter_skus(tables(spark, root).pos_lines, share)
@@ -227,6 +235,21 @@ def delivery_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return delivery.delay_quantiles(delivery.current_shipments(tables(spark, root).shipments))
 
 
+DELIVERY_DELAY_QUANTILES_SQL = f"""
+with c as ({CURRENT_SHIPMENTS_SQL}),
+d as (select store_id, delivered_date - promised_date as delay from c
+      where delivered_date is not null and promised_date is not null),
+h as (select store_id, delay, count(*) as n from d group by all),
+r as (select *, sum(n) over (partition by store_id order by delay) as upto,
+             sum(n) over (partition by store_id) as total from h)
+select store_id, max(total) as lines,
+       min(delay) filter (where upto >= 0.5 * total) as p50,
+       min(delay) filter (where upto >= 0.9 * total) as p90,
+       min(delay) filter (where upto >= 0.99 * total) as p99
+from r group by store_id
+"""
+
+
 # --- KPI screens -------------------------------------------------------------------
 
 

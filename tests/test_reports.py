@@ -31,6 +31,8 @@ CASES = [
     (reports.profile_tables, reports.PROFILE_TABLES_SQL),
     (reports.promo_checks, reports.PROMO_CHECKS_SQL),
     (reports.mask_costs, reports.MASK_COSTS_SQL),
+    (reports.approx_distinct_skus_sold, reports.APPROX_DISTINCT_SKUS_SOLD_SQL),
+    (reports.delivery_delay_quantiles, reports.DELIVERY_DELAY_QUANTILES_SQL),
 ]
 
 
