@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import SERIES
@@ -104,13 +104,15 @@ def exposure_candidates(anomalies: DataFrame, cover: DataFrame, start, end) -> D
     return low.join(stocked, list(SERIES), "inner").select(*SERIES, "low_days", "min_z", "on_hand")
 
 
-def store_lead_times(shipments: DataFrame, quantile: float = 0.9, accuracy: int = 10000) -> DataFrame:
+def store_lead_times(shipments: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Per store, a high quantile of order-to-delivery days over purchase-order lines.
 
     A line is opened by its first version, so its lead time runs from the date
     of its earliest ``updated_at`` to its delivery date; lines not yet delivered
-    or delivered before they were opened are left out. The quantile is a
-    mergeable sketch per store.
+    or delivered before they were opened are left out. Lead times are whole days
+    in a narrow range, so the quantile is read exactly from a per-store
+    histogram: the smallest lead time with at least ``quantile`` of the store's
+    lines at or below it (at least one day).
     """
     lines = shipments.groupBy("po_id", "sku_id").agg(
         F.first("store_id").alias("store_id"),
@@ -119,9 +121,15 @@ def store_lead_times(shipments: DataFrame, quantile: float = 0.9, accuracy: int
     )
     days = F.datediff("_delivered", "_opened")
     timed = lines.where(F.col("_delivered").isNotNull() & (days >= 0)).select("store_id", days.alias("_days"))
-    return timed.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("lead_lines"),
-        F.greatest(F.percentile_approx("_days", quantile, accuracy), F.lit(1)).cast("int").alias("lead_days"),
+    hist = timed.groupBy("store_id", "_days").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy("store_id").orderBy("_days").rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("_n").over(Window.partitionBy("store_id"))
+    ranked = hist.select("store_id", "_days", upto.alias("_upto"), total.alias("_total"))
+    return ranked.groupBy("store_id").agg(
+        F.max("_total").alias("lead_lines"),
+        F.greatest(F.min(F.when(F.col("_upto") >= F.lit(quantile) * F.col("_total"), F.col("_days"))), F.lit(1))
+        .cast("int")
+        .alias("lead_days"),
     )
 
 
