@@ -43,8 +43,14 @@ DAILY_SCHEMA = "d date, store_id string, sku_id string, qty decimal(22,3), reven
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of base table ``name``'s Parquet files in ``folder``, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream of base table ``name``'s Parquet files in ``folder``, with its declared schema.
+
+    Files of the table are ``<name>.parquet`` and numbered drops
+    ``<name>_<digits>...parquet``; other tables whose names start alike (for
+    example ``inventory_position`` next to ``inventory``) are not picked up.
+    """
+    pattern = f"{{{name}.parquet,{name}_[0-9]*.parquet}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

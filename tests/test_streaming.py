@@ -194,3 +194,14 @@ def test_feature_stream_restarts_with_late_lines(spark, small, tmp_path):
     run()
     got = VersionedTable(spark, f"{base}/demand_features").read()
     assert rows(got) == rows(derived.demand_features(spark, small), got.columns)
+
+
+def test_stream_picks_only_its_own_table_files(spark, small, tmp_path):
+    landing = str(tmp_path / "landing")
+    inventory = read_table(spark, small, "inventory")
+    _drop_file(inventory, f"{landing}/inventory_000.parquet")
+    # A file of another table whose name starts like this one.
+    _drop_file(inventory.limit(5), f"{landing}/inventory_position.parquet")
+    q = jobs.table_stream(spark, landing, "inventory").writeStream.format("memory").queryName("inv_files").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("inv_files").count() == inventory.count()
