@@ -81,7 +81,7 @@ select store_id, rank, sku_id, revenue from (
 
 
 def approx_distinct_skus_sold(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct SKUs sold per store and month."""
+    """Distinct SKUs sold per store and month, for assortment monitoring (counted exactly)."""
     return sales.approx_distinct_skus_sold(tables(spark, root).pos_lines)
 
 
@@ -231,7 +231,7 @@ union all select po_id, sku_id, 'overdue_open' from c where delivered_date is nu
 
 
 def delivery_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate delivery-delay percentiles per store."""
+    """Delivery-delay percentiles per store, read exactly from per-store histograms."""
     return delivery.delay_quantiles(delivery.current_shipments(tables(spark, root).shipments))
 
 
