@@ -97,3 +97,30 @@ def test_dedup_position_keeps_snapshot_count(spark, snaps, promos):
         n = sum(1 for s, e, ps, pk, *_ in promos if s and e and ps == store and pk == sku and s <= d <= e)
         covering += max(n, 1)
     assert full.count() == covering
+
+
+@SETTINGS
+@given(
+    daily=st.lists(st.tuples(days, ids, skus, qty), min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1], r[2])),
+    extra=st.lists(st.tuples(days, ids, skus), max_size=10),
+    parts=st.integers(2, 6),
+)
+def test_demand_features_do_not_depend_on_partitioning(spark, daily, extra, parts):
+    from shelfwise.operators import features
+
+    calendar = spark.createDataFrame(
+        [(dt.date(2024, 1, 1) + dt.timedelta(days=i), 1, 1, 1, 2024, False, 1, "Jan", i % 7 == 0) for i in range(20)],
+        SCHEMAS["calendar"],
+    )
+    d = spark.createDataFrame(
+        [(a, b, c, q, None) for a, b, c, q in daily],
+        "d date, store_id string, sku_id string, qty decimal(22,3), revenue decimal(22,2)",
+    )
+    # Repeated position rows make tied feature rows, which must be identical.
+    pos = spark.createDataFrame(
+        [(a, b, c, None, None, True) for a, b, c in extra] * 2,
+        "d date, store_id string, sku_id string, on_hand decimal(12,3), on_order decimal(12,3), promo_active boolean",
+    )
+    one = features.demand_features(d.coalesce(1), calendar, pos.coalesce(1)).collect()
+    many = features.demand_features(d.repartition(parts), calendar, pos.repartition(parts)).collect()
+    assert sorted(map(str, one)) == sorted(map(str, many))
