@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfwise.functions.columns import SERIES, SERIES_DAY, month_start
+from shelfwise.functions.columns import SERIES, SERIES_DAY
 from shelfwise.operators import features, sales, stock
-from shelfwise.sources.versioned import VersionedTable, new_version
+from shelfwise.sources.versioned import VersionedTable
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -51,27 +52,57 @@ def _add_sums(previous: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def merge_daily_sums(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add per-key partial sums of new lines to a stored daily sales table (null-safe keys).
+    """Add per-key partial sums of new lines to daily sales rows (null-safe keys)."""
+    return _add_sums(previous, delta).select("d", "store_id", "sku_id", "qty", "revenue")
 
-    Only months that the new lines touch can change. Rows of other months are
-    copied through an anti-join against the touched months (a short list,
-    broadcast), so they are scanned and written but never shuffled; the full
-    outer merge by key runs over the touched months alone.
+
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("d", T.DateType()),
+        T.StructField("store_id", T.StringType()),
+        T.StructField("sku_id", T.StringType()),
+        T.StructField("qty", T.DecimalType(22, 3)),
+        T.StructField("revenue", T.DecimalType(22, 2)),
+    ]
+)
+# Stored daily tables are laid out by month of d; rows without a day form a part of their own.
+MONTH_PART = "month"
+
+
+def _month_part(c="d") -> Column:
+    return F.coalesce(F.date_format(F.col(c), "yyyy-MM"), F.lit("none"))
+
+
+def add_to_daily(table: VersionedTable, delta: DataFrame, version: str | None = None, meta: dict | None = None) -> str:
+    """Merge per-key sums of new lines into a stored daily sales table; returns the new version.
+
+    Only months that the new lines touch can change. Their stored rows are read
+    (and only theirs), merged with the new sums by key and written as the new
+    version's month folders; every other month is referenced from the previous
+    version, so it is neither copied nor shuffled. The touched months are a
+    short list (bounded by the calendar span) read on the driver.
     """
-    month = month_start("d")
-    touched = F.broadcast(delta.select(month.alias("_m")).distinct())
-    keyed = previous.withColumn("_pm", month)
-    on = F.col("_pm").eqNullSafe(F.col("_m"))
-    kept = keyed.join(touched, on, "left_anti").drop("_pm")
-    changed = keyed.join(touched, on, "left_semi").drop("_pm")
-    cols = ["d", "store_id", "sku_id", "qty", "revenue"]
-    return kept.select(*cols).unionByName(_add_sums(changed, delta).select(*cols))
+    if version is not None and table.has_version(version):
+        return version
+    months = [r[0] for r in delta.select(_month_part().alias("m")).distinct().collect()]
+    found = table.latest()
+    if found is None:
+        merged = delta.select(*DAILY_SCHEMA.fieldNames())
+        previous = None
+    else:
+        previous = found[0]
+        stored = table.read_parts(previous, months, DAILY_SCHEMA)
+        merged = merge_daily_sums(stored, delta)
+    return table.publish_parts(
+        merged.withColumn(MONTH_PART, _month_part()), MONTH_PART, months, previous=previous, version=version, meta=meta
+    )
 
 
 def bootstrap_daily_sales(table: VersionedTable, pos_lines: DataFrame, cutoff: str) -> str:
-    """First build of a stored daily sales table from the lines landed up to ``cutoff``."""
+    """First build of a stored daily sales table (by month) from the lines landed up to ``cutoff``."""
     landed = pos_lines.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-    return table.publish(sales.daily_sales(landed), meta={"cutoff": cutoff})
+    daily = sales.daily_sales(landed).withColumn(MONTH_PART, _month_part())
+    return table.publish_parts(daily, MONTH_PART, None, meta={"cutoff": cutoff})
 
 
 def refresh_daily_sales(table: VersionedTable, pos_lines: DataFrame, up_to: str | None = None) -> DataFrame:
@@ -95,9 +126,8 @@ def refresh_daily_sales(table: VersionedTable, pos_lines: DataFrame, up_to: str
     if meta.get("cutoff") is not None and up_to <= meta["cutoff"]:
         return table.read(version)
     landed = fresh.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp_ntz"))
-    merged = merge_daily_sums(table.read(version), sales.daily_sales(landed))
-    new = table.publish(merged, version=new_version(), meta={"cutoff": up_to, "previous": version})
-    return table.read(new)
+    new = add_to_daily(table, sales.daily_sales(landed), meta={"cutoff": up_to, "previous": version})
+    return table.read(new, schema=DAILY_SCHEMA)
 
 
 def touched_series(lines: DataFrame) -> DataFrame:

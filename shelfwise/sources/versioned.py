@@ -125,17 +125,73 @@ class VersionedTable:
         self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         return version
 
+    def meta(self, version: str) -> dict:
+        log = self.log()
+        row = None if log is None else log.where(F.col("version") == version).select("meta").first()
+        return json.loads(row["meta"] or "{}") if row else {}
+
+    def publish_parts(
+        self,
+        df: DataFrame,
+        key: str,
+        touched: list[str] | None,
+        previous: str | None = None,
+        version: str | None = None,
+        meta: dict | None = None,
+    ) -> str:
+        """Publish a version that rewrites only the ``touched`` values of part column ``key``.
+
+        ``df`` holds the rows of the touched parts (with column ``key``); every
+        other part is taken over from version ``previous`` by reference, so its
+        files are neither copied nor shuffled. The version's metadata maps each
+        part to the version folder holding it. ``touched=None`` takes the parts
+        from what was written (a first build).
+        """
+        if version is None:
+            version = new_version()
+        elif self.has_version(version):
+            return version
+        parts = dict(self.meta(previous).get("parts", {})) if previous else {}
+        df.write.mode("overwrite").partitionBy(key).parquet(self.data_path(version))
+        if touched is None:
+            written = self.spark.read.parquet(self.data_path(version)).select(key).distinct().collect()
+            touched = [str(r[0]) for r in written]
+        for value in touched:
+            parts[value] = version
+        entry_meta = {**(meta or {}), "parts": parts, "part_key": key}
+        entry = [(version, int(time.time() * 1000), json.dumps(entry_meta, sort_keys=True))]
+        self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        return version
+
+    def read_parts(self, version: str, values: list[str], schema: T.StructType) -> DataFrame:
+        """Rows of the given parts of a part-referencing version (empty when none exist)."""
+        meta = self.meta(version)
+        parts, key = meta.get("parts", {}), meta.get("part_key")
+        paths = [f"{self.data_path(parts[v])}/{key}={v}" for v in sorted(values) if v in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read(self, version: str | None = None, schema: T.StructType | None = None) -> DataFrame:
         """Read a version (the newest when none is given)."""
         if version is None:
             found = self.latest()
             if found is None:
                 raise FileNotFoundError(f"no published version under {self.base}")
-            version = found[0]
+            version, meta = found
+        else:
+            meta = self.meta(version)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.data_path(version))
+        parts = meta.get("parts")
+        if parts is None:
+            return reader.parquet(self.data_path(version))
+        key = meta["part_key"]
+        paths = [f"{self.data_path(v)}/{key}={value}" for value, v in sorted(parts.items())]
+        if not paths:
+            raise FileNotFoundError(f"version {version} under {self.base} holds no parts")
+        return reader.parquet(*paths)
 
 
 def publish_and_read(table: VersionedTable, df: DataFrame, **kwargs) -> DataFrame:

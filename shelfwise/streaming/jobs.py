@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.columns import SERIES, SERIES_DAY
 from shelfwise.operators import delivery, sales, stock
 from shelfwise.operators import features
-from shelfwise.plans.refresh import merge_daily_sums, refresh_changed
+from shelfwise.plans.refresh import DAILY_SCHEMA as DAILY_TABLE_SCHEMA
+from shelfwise.plans.refresh import add_to_daily, refresh_changed
 from shelfwise.session import ship_package
 from shelfwise.sources import feed
 from shelfwise.sources.batches import CommittedBatches
@@ -39,8 +40,6 @@ EVERY_15_MINUTES = {"processingTime": "15 minutes"}
 EVERY_HOUR = {"processingTime": "1 hour"}
 DRAIN = {"availableNow": True}
 
-DAILY_SCHEMA = "d date, store_id string, sku_id string, qty decimal(22,3), revenue decimal(22,2)"
-
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of base table ``name``'s Parquet files in ``folder``, with its declared schema.
@@ -77,12 +76,10 @@ def _finish(query: StreamingQuery, trigger: dict) -> StreamingQuery:
 
 
 def add_daily_batch(spark: SparkSession, table: VersionedTable, lines: DataFrame, batch_id: int) -> DataFrame:
-    """Merge one batch of sales lines into the stored daily sales; replay-safe."""
+    """Merge one batch of sales lines into the stored daily sales (touched months only); replay-safe."""
     version = _batch_version(batch_id)
-    if not table.has_version(version):
-        previous = _latest_or_empty(spark, table, DAILY_SCHEMA)
-        table.publish(merge_daily_sums(previous, sales.daily_sales(lines)), version=version)
-    return table.read(version)
+    add_to_daily(table, sales.daily_sales(lines), version=version)
+    return table.read(version, schema=DAILY_TABLE_SCHEMA)
 
 
 def stream_daily_sales(

@@ -46,3 +46,21 @@ def test_feature_refresh_recomputes_touched_series(spark, odd, tmp_path):
     position = stock.inventory_position(t["inventory"], t["promos"], t["calendar"])
     full = features.demand_features(sales.daily_sales(t["pos_lines"]), t["calendar"], position)
     assert _rows(got.select(*features.FEATURE_COLUMNS)) == _rows(full.select(*features.FEATURE_COLUMNS))
+
+
+def test_refresh_references_untouched_months(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    lines = read_table(spark, small, "pos_lines")
+    table = VersionedTable(spark, str(tmp_path / "daily"))
+    first = refresh.bootstrap_daily_sales(table, lines, "2025-06-01 00:00:00")
+    late = lines.where(F.col("loaded_at") > "2025-06-01 00:00:00")
+    touched = {r[0] for r in late.select(F.date_format(F.to_date("txn_ts"), "yyyy-MM")).distinct().collect()}
+    touched = {m if m is not None else "none" for m in touched}
+    refresh.refresh_daily_sales(table, lines)
+    version, meta = table.latest()
+    parts = meta["parts"]
+    assert {m for m, v in parts.items() if v == version} == touched
+    assert all(v == first for m, v in parts.items() if m not in touched)
+    assert len(parts) > len(touched)
+    assert _rows(table.read()) == _rows(sales.daily_sales(lines))
