@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -15,37 +14,46 @@ from shelfwise.llm.tables import corpus_table, workers_ready
 
 UNKNOWN = "und"
 # The model is fitted on at most this many labelled documents, drawn by a hash of their text.
-FIT_DOCUMENTS = 20_000
+FIT_DOCUMENTS = 4_000
 # Entries kept of the model's two tables, the most frequent first: they bound what every worker holds.
 MODEL_WORDS = 60_000
 MODEL_GRAMS = 60_000
 LONGEST_GRAM = 4
 # Unseen words whose scores a worker remembers before it starts afresh. Bounds memory only.
-MEMORY_WORDS = 200_000
+MEMORY_WORDS = 500_000
 
 # Runs of letters; marks, digits and punctuation separate words.
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
 
-@dataclass
 class LanguageModel:
     """Log frequency of words and of n-grams (``<`` and ``>`` mark a word's ends) in each language."""
 
-    languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-
-    def word_score(self, word: str) -> np.ndarray:
-        """A known word's own log frequencies, else the mean over its longest known n-grams."""
-        found = self.words.get(word)
-        if found is not None:
-            return found
-        marked = f"<{word}>"
-        for n in range(min(LONGEST_GRAM, len(marked)), 0, -1):
-            known = [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n])) is not None]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
+        self.languages = languages
+        self._words = {w: i for i, w in enumerate(words)}
+        self._grams = {g: len(words) + i for i, g in enumerate(grams)}
+        # The last row serves words of which nothing is known.
+        self._logs = np.array([*words.values(), *grams.values(), np.zeros(len(languages))], dtype=np.float32)
+
+    def _evidence(self, word: str) -> list[int]:
+        if word in self._words:
+            return [self._words[word]]
+        marked, grams, known, at = f"<{word}>", self._grams, [], 0
+        while at < len(marked):
+            for n in range(LONGEST_GRAM, 0, -1):
+                if (row := grams.get(marked[at : at + n])) is not None:
+                    known.append(row)
+                    break
+            at += n
+        return known or [len(self._logs) - 1]
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """A row per word: its own log frequencies if known, else the mean over n-grams, each the longest known where the last one ended."""
+        rows = [self._evidence(w) for w in words]
+        sizes = np.array([len(r) for r in rows])
+        flat = self._logs[[i for r in rows for i in r]]
+        return np.add.reduceat(flat, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
 
 
 def _log_frequencies(counts: DataFrame, key: str, keep: int, languages: list[str]) -> dict[str, np.ndarray]:
@@ -67,6 +75,7 @@ def fit_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> La
     share = fit_documents / max(1, rows.count())
     if share < 1:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(fit_documents)
+        rows = rows.repartition("text")  # a limit leaves one partition
     words = (
         rows.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
         .groupBy("lang", "word")
@@ -110,9 +119,9 @@ class _Scorer:
             if len(self._rows) + len(part) > MEMORY_WORDS:
                 self._forget()
             rows = self._rows
-            for word in set(part).difference(rows):
-                self._scores[len(rows)] = self._model.word_score(word)
-                rows[word] = len(rows)
+            if new := list(set(part).difference(rows)):
+                self._scores[len(rows) : len(rows) + len(new)] = self._model.scores(new)
+                rows.update(zip(new, range(len(rows), len(rows) + len(new)), strict=True))
             total += self._scores[[rows[w] for w in part]].sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
         return self._model.languages[best], float(1 / np.exp(total - total[best]).sum())
