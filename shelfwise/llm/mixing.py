@@ -14,7 +14,7 @@ PERIOD_SLOTS = 1000
 # Without given weights a source weighs its number of documents to this power, which lifts small sources.
 SMOOTHING = 0.7
 # Documents numbered together; a large source is many such parts, so no task holds it whole.
-PART_DOCUMENTS = 20_000
+PART_DOCUMENTS = 4_000
 
 
 def _shares(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
