@@ -89,7 +89,7 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[n
     if not len(words):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     full = np.zeros(len(words), dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         full[: len(words) - k] += mix(words[k:] + np.uint64(k + 1))
     row = np.repeat(np.arange(len(counts)), counts)
     keep = np.arange(len(words)) + size <= offsets[1:][row]

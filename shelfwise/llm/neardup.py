@@ -39,14 +39,15 @@ def _paths(shingles: np.ndarray) -> list[int]:
     A node's own key seeds the next choice, so all documents in it rank their
     shingles alike and follow the smallest to the next depth.
     """
-    keys = []
-    for tree in range(TREES):
-        node = np.uint64(tree + 1)
-        for depth in range(1, DEPTHS[-1] + 1):
-            node = mix(mix(shingles ^ mix(node[None])).min(keepdims=True) + np.uint64(depth))[0]
-            if depth in DEPTHS:
-                keys.append(int(node.astype(np.int64)))
-    return keys
+    nodes, keys = np.arange(1, TREES + 1, dtype=np.uint64), []
+    for depth in range(1, DEPTHS[-1] + 1):
+        seeds = mix(nodes)[:, None]
+        # All trees at once, over runs of shingles that bound the memory of a long text.
+        least = [mix(shingles[None, i : i + 65536] ^ seeds).min(axis=1) for i in range(0, len(shingles), 65536)]
+        nodes = mix(np.min(least, axis=0) + np.uint64(depth))
+        if depth in DEPTHS:
+            keys.append(nodes.view(np.int64))
+    return np.stack(keys, axis=1).ravel().tolist()
 
 
 def _signatures(size: int):
@@ -79,17 +80,20 @@ def _shared_nodes(classes: DataFrame) -> DataFrame:
     """The nodes in which each document meets others: ``doc_id``, ``nodes`` (array of text keys).
 
     Of each tree a document takes the shallowest node that is small enough, or tiles of the deepest.
+    Nodes are named after their members: where several trees bring the same documents
+    together, they are compared once.
     """
     depths = len(DEPTHS)
     reached = classes.select("doc_id", F.posexplode("nodes").alias("at", "node"))
-    crowds = reached.groupBy("node").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    crowds = reached.groupBy("node").agg(F.count("*").alias("crowd"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("crowd > 1")
     met = reached.join(crowds, "node").withColumn("level", F.col("at") % depths)
     fits = (F.col("crowd") <= NODE_SIZE) | (F.col("level") == depths - 1)
     chosen = (
         met.where(fits)
         .groupBy("doc_id", F.floor(F.col("at") / depths).alias("tree"))
-        .agg(F.min(F.struct("level", "node", "crowd")).alias("n"))
-        .select("doc_id", "n.node", "n.crowd")
+        .agg(F.min(F.struct("level", "members", "crowd")).alias("n"))
+        .select("doc_id", F.col("n.members").alias("node"), "n.crowd")
+        .distinct()
     )
     # Blocks of half a node: a tile of two blocks is as large as a node.
     blocks = F.ceil(F.col("crowd") * 2 / NODE_SIZE).cast("int")
@@ -100,7 +104,7 @@ def _shared_nodes(classes: DataFrame) -> DataFrame:
         .withColumn("own", own)
         .select("doc_id", F.explode(tiles).alias("node"))
         .groupBy("doc_id")
-        .agg(F.collect_list("node").alias("nodes"))
+        .agg(F.collect_set("node").alias("nodes"))
     )
 
 
