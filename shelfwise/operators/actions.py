@@ -35,8 +35,11 @@ ACTION_COLUMNS = (
 
 
 def _need_and_surplus(cover: DataFrame, target_days: int, window_days: int) -> DataFrame:
-    """Whole-unit need (short of target cover) and surplus (beyond it), exactly in decimals."""
-    target_units = F.col("_sold") * target_days
+    """Whole-unit need (short of target cover) and surplus (beyond it), exactly in decimals.
+
+    Net returns count as no demand, so the surplus never exceeds the stock on hand.
+    """
+    target_units = F.greatest(F.col("_sold"), F.lit(0)) * target_days
     need = F.ceil((target_units - (F.col("on_hand") + F.col("on_order")) * window_days) / F.lit(window_days))
     surplus = F.floor((F.col("on_hand") * window_days - target_units) / F.lit(window_days))
     return cover.select(

@@ -2,8 +2,8 @@
 
 Squared-error boosting with second-order leaf weights and L2-regularised
 leaves (Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System", KDD
-2016), grown level by level on per-feature histograms of at most ``max_bins``
-cut points. One series is small (hundreds of rows, six inputs), so a fit takes
+2016), grown level by level on per-feature histograms with a cut point between
+any two neighbouring values. One series is small (hundreds of rows, six inputs), so a fit takes
 a fraction of a second; Spark supplies the parallelism across series. The fit
 has no randomness, so it is repeatable, and trees are plain arrays, so a model
 serialises to a few kilobytes without pickling code.
@@ -16,15 +16,11 @@ import io
 import numpy as np
 
 
-def _cut_points(column: np.ndarray, max_bins: int) -> np.ndarray:
+def _cut_points(column: np.ndarray) -> np.ndarray:
     values = np.unique(column)
     if values.size <= 1:
         return np.empty(0)
-    mids = (values[:-1] + values[1:]) / 2.0
-    if mids.size > max_bins:
-        picks = np.linspace(0, mids.size - 1, max_bins).round().astype(int)
-        mids = np.unique(mids[picks])
-    return mids
+    return (values[:-1] + values[1:]) / 2.0
 
 
 def fit(
@@ -35,7 +31,6 @@ def fit(
     learning_rate: float = 0.1,
     reg_lambda: float = 1.0,
     min_child_weight: float = 1.0,
-    max_bins: int = 64,
 ) -> dict:
     """Fit boosted trees to ``X`` (rows x features) and ``y``; returns the model as arrays.
 
@@ -46,7 +41,7 @@ def fit(
     X = np.asarray(X, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
     n, n_features = X.shape
-    cuts = [_cut_points(X[:, f], max_bins) for f in range(n_features)]
+    cuts = [_cut_points(X[:, f]) for f in range(n_features)]
     widths = np.array([c.size + 1 for c in cuts], dtype=np.int64)
     starts = np.concatenate([[0], np.cumsum(widths)[:-1]]).astype(np.int64)
     total = int(widths.sum())

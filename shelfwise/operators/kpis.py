@@ -121,7 +121,7 @@ def weekly_sales_rollup(pos_lines: DataFrame, stores: DataFrame, skus: DataFrame
         .join(skus.select("sku_id", "category"), "sku_id", "inner")
     )
     rolled = placed.rollup("year", "week_of_year", "region", "category").agg(
-        F.grouping_id().alias("_gid"), F.sum("_qty").alias("units"), F.sum("_rev").alias("revenue")
+        F.grouping_id().alias("_gid"), F.sum("_qty").cast("decimal(22,3)").alias("units"), F.sum("_rev").cast("decimal(22,2)").alias("revenue")
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2)
     return rolled.select(
@@ -137,14 +137,14 @@ def inventory_days_by_category(inventory: DataFrame, pos_lines: DataFrame, skus:
         .agg(F.sum("on_hand").alias("_stock"))
         .join(cats, "sku_id", "inner")
         .groupBy("category", "month")
-        .agg(F.sum("_stock").alias("stock"))
+        .agg(F.sum("_stock").cast("decimal(22,3)").alias("stock"))
     )
     units = (
         pos_lines.groupBy("sku_id", month_start("txn_ts").alias("month"))
         .agg(F.sum("qty").alias("_units"))
         .join(cats, "sku_id", "inner")
         .groupBy("category", "month")
-        .agg(F.sum("_units").alias("units"))
+        .agg(F.sum("_units").cast("decimal(22,3)").alias("units"))
     )
     left = stock.select(F.col("category").alias("_c1"), F.col("month").alias("_m1"), "stock")
     right = units.select(F.col("category").alias("_c2"), F.col("month").alias("_m2"), "units")

@@ -91,7 +91,7 @@ def stockout_episodes(inventory: DataFrame, daily: DataFrame) -> DataFrame:
         F.min("d").alias("start_date"),
         F.max("d").alias("end_date"),
         F.count(F.lit(1)).cast("int").alias("days"),
-        F.coalesce(F.sum("qty"), F.lit(0).cast("decimal(22,3)")).alias("units_sold"),
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("decimal(22,3)").alias("units_sold"),
     ).select("store_id", "sku_id", "start_date", "end_date", "days", "units_sold")
 
 

@@ -118,13 +118,12 @@ def refresh_daily_sales(table: VersionedTable, pos_lines: DataFrame, up_to: str
     version, meta = found
     since = F.lit(meta.get("cutoff") or _EPOCH).cast("timestamp_ntz")
     fresh = pos_lines.where(F.col("loaded_at") > since)
-    if up_to is None:
-        newest = fresh.agg(F.max("loaded_at")).first()[0]
-        if newest is None:
-            return table.read(version)
-        up_to = newest.strftime("%Y-%m-%d %H:%M:%S.%f")
-    if meta.get("cutoff") is not None and up_to <= meta["cutoff"]:
-        return table.read(version)
+    landed = fresh if up_to is None else fresh.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp_ntz"))
+    newest = landed.agg(F.max("loaded_at")).first()[0]
+    if newest is None:
+        return table.read(version, schema=DAILY_SCHEMA)
+    # The cutoff is what was read, never a later up_to, which would skip lines still to land before it.
+    up_to = newest.strftime("%Y-%m-%d %H:%M:%S.%f")
     landed = fresh.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp_ntz"))
     new = add_to_daily(table, sales.daily_sales(landed), meta={"cutoff": up_to, "previous": version})
     return table.read(new, schema=DAILY_SCHEMA)
@@ -188,22 +187,24 @@ def incremental_demand_features_run(
     calendar: DataFrame,
     up_to: str | None = None,
 ) -> DataFrame:
-    """Refresh stored daily sales and demand features under ``base`` from newly landed lines."""
+    """Refresh stored daily sales and demand features under ``base`` from newly landed lines.
+
+    Touched series are counted from the features' own cutoff, so a run that
+    stopped between the two tables is made up for by the next one.
+    """
     daily_table = VersionedTable(spark, f"{base}/daily_sales")
     feature_table = VersionedTable(spark, f"{base}/demand_features")
-    found = daily_table.latest()
-    if found is None or feature_table.latest() is None:
+    found = feature_table.latest()
+    if found is None or daily_table.latest() is None:
         raise FileNotFoundError(f"no stored tables under {base}; bootstrap them first")
     since = F.lit(found[1].get("cutoff") or _EPOCH).cast("timestamp_ntz")
-    fresh = pos_lines.where(F.col("loaded_at") > since)
-    if up_to is not None:
-        fresh = fresh.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp_ntz"))
-    touched = touched_series(fresh)
     daily_now = refresh_daily_sales(daily_table, pos_lines, up_to)
+    cutoff = daily_table.latest()[1].get("cutoff")
+    counted = F.col("loaded_at").between(since, F.lit(cutoff or _EPOCH).cast("timestamp_ntz"))
+    touched = touched_series(pos_lines.where(counted & (F.col("loaded_at") > since)))
     previous = feature_table.read()
     position = stock.inventory_position(inventory, promos, calendar)
     refreshed = refresh_demand_features(previous, daily_now, calendar, position, touched)
-    cutoff = daily_table.latest()[1].get("cutoff")
     version = feature_table.publish(refreshed, meta={"cutoff": cutoff})
     return feature_table.read(version)
 

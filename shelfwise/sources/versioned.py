@@ -154,7 +154,7 @@ class VersionedTable:
         parts = dict(self.meta(previous).get("parts", {})) if previous else {}
         df.write.mode("overwrite").partitionBy(key).parquet(self.data_path(version))
         if touched is None:
-            written = self.spark.read.parquet(self.data_path(version)).select(key).distinct().collect()
+            written = self.spark.read.schema(df.schema).parquet(self.data_path(version)).select(key).distinct().collect()
             touched = [str(r[0]) for r in written]
         for value in touched:
             parts[value] = version
@@ -190,7 +190,9 @@ class VersionedTable:
         key = meta["part_key"]
         paths = [f"{self.data_path(v)}/{key}={value}" for value, v in sorted(parts.items())]
         if not paths:
-            raise FileNotFoundError(f"version {version} under {self.base} holds no parts")
+            if schema is None:
+                raise FileNotFoundError(f"version {version} under {self.base} holds no parts; reading it needs a schema")
+            return self.spark.createDataFrame([], schema)
         return reader.parquet(*paths)
 
 

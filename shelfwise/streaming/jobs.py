@@ -60,7 +60,7 @@ def _batch_version(batch_id: int) -> str:
 
 
 def _latest_or_empty(spark: SparkSession, table: VersionedTable, schema) -> DataFrame:
-    return table.read() if table.latest() is not None else spark.createDataFrame([], schema)
+    return table.read(schema=schema) if table.latest() is not None else spark.createDataFrame([], schema)
 
 
 def _start(stream: DataFrame, checkpoint: str, trigger: dict, handler) -> StreamingQuery:

@@ -64,3 +64,33 @@ def test_refresh_references_untouched_months(spark, small, tmp_path):
     assert all(v == first for m, v in parts.items() if m not in touched)
     assert len(parts) > len(touched)
     assert _rows(table.read()) == _rows(sales.daily_sales(lines))
+
+
+def test_feature_refresh_makes_up_for_a_failed_run(spark, small, tmp_path, monkeypatch):
+    t = [read_table(spark, small, n) for n in ("pos_lines", "inventory", "promos", "calendar")]
+    base = str(tmp_path / "state")
+    refresh.bootstrap_demand_features(spark, base, *t, CUTOFF)
+
+    def fail(*_):
+        raise RuntimeError("feature step")
+
+    with monkeypatch.context() as patched, contextlib.suppress(RuntimeError):
+        patched.setattr(refresh, "refresh_demand_features", fail)
+        refresh.incremental_demand_features_run(spark, base, *t)
+    got = refresh.incremental_demand_features_run(spark, base, *t)
+    full = features.demand_features(sales.daily_sales(t[0]), t[3], stock.inventory_position(t[1], t[2], t[3]))
+    assert _rows(got.select(*features.FEATURE_COLUMNS)) == _rows(full.select(*features.FEATURE_COLUMNS))
+
+
+def test_a_cutoff_in_the_future_skips_nothing(spark, small, tmp_path):
+    lines = read_table(spark, small, "pos_lines")
+    table = VersionedTable(spark, str(tmp_path / "daily"))
+    refresh.bootstrap_daily_sales(table, lines, CUTOFF)
+    refresh.refresh_daily_sales(table, lines.where("loaded_at < '2025-05-01'"), up_to="2030-01-01 00:00:00")
+    assert _rows(refresh.refresh_daily_sales(table, lines)) == _rows(sales.daily_sales(lines))
+
+
+def test_a_version_without_rows_reads_as_an_empty_table(spark, small, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "daily"))
+    refresh.bootstrap_daily_sales(table, read_table(spark, small, "pos_lines"), "1999-01-01 00:00:00")
+    assert table.read(schema=refresh.DAILY_SCHEMA).count() == 0
