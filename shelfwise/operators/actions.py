@@ -103,14 +103,14 @@ def recommend_actions(
     display_cost: float = 5.0,
     anomaly_days: int = 28,
 ) -> DataFrame:
-    """All recommended actions for the day, one row each, with cost and margin impact."""
+    """All recommended actions for the day, one row each, with cost and margin impact.
+
+    Where the unit cost or price is unknown, so is every amount that depends on it (null).
+    """
     day = F.lit(as_of).cast("date")
-    prices = skus.select(
-        "sku_id",
-        F.coalesce(F.col("unit_cost").cast("double"), F.lit(0.0)).alias("_cost"),
-        F.coalesce(F.col("unit_price").cast("double"), F.lit(0.0)).alias("_price"),
-    )
-    margin = F.greatest(F.col("_price") - F.col("_cost"), F.lit(0.0))
+    prices = skus.select("sku_id", F.col("unit_cost").cast("double").alias("_cost"), F.col("unit_price").cast("double").alias("_price"))
+    gain = F.col("_price") - F.col("_cost")
+    margin = F.when(gain.isNotNull(), F.greatest(gain, F.lit(0.0)))
     sized = _need_and_surplus(cover, target_days, window_days)
     transfers = transfer_plan(cover, stores, target_days, window_days)
 
@@ -141,8 +141,12 @@ def recommend_actions(
         )
     )
     limit = float(markdown_factor * target_days)
-    excess = F.col("on_hand").cast("double") - F.lit(limit) * F.col("demand")
-    price = cover.where(F.col("cover") > limit).join(prices, "sku_id", "left").select(
+    # Units that a transfer takes away need no markdown.
+    sent = transfers.groupBy(F.col("source_store_id").alias("store_id"), "sku_id").agg(F.sum("units").alias("_out"))
+    staying = F.col("on_hand").cast("double") - F.coalesce(F.col("_out"), F.lit(0))
+    excess = staying - F.lit(limit) * F.col("demand")
+    slow = cover.where(F.col("cover") > limit).join(sent, list(SERIES), "left").where(excess > 0)
+    price = slow.join(prices, "sku_id", "left").select(
         F.concat_ws(":", F.lit("price"), "store_id", "sku_id").alias("action_id"),
         F.lit("price").alias("action_type"),
         "store_id", "sku_id", F.lit(None).cast("string").alias("source_store_id"),
@@ -179,8 +183,8 @@ PAYLOAD_SCHEMA = T.StructType(
         T.StructField("sku_id", T.StringType(), False),
         T.StructField("source_store_id", T.StringType(), True),
         T.StructField("units", T.DoubleType(), False),
-        T.StructField("est_cost", T.DoubleType(), False),
-        T.StructField("est_margin_impact", T.DoubleType(), False),
+        T.StructField("est_cost", T.DoubleType(), True),
+        T.StructField("est_margin_impact", T.DoubleType(), True),
         T.StructField("reason", T.StringType(), False),
         T.StructField("as_of", T.DateType(), False),
     ]
@@ -210,9 +214,9 @@ def action_payloads(actions: DataFrame) -> DataFrame:
 
 
 def action_backlog(actions: DataFrame, top_n: int = 5) -> DataFrame:
-    """The ``top_n`` actions per store by estimated impact minus cost, ties by action id."""
+    """The ``top_n`` actions per store by estimated impact minus cost, ties by action id, unknown amounts last."""
     net = F.col("est_margin_impact") - F.col("est_cost")
-    w = Window.partitionBy("store_id").orderBy(net.desc(), F.col("action_id"))
+    w = Window.partitionBy("store_id").orderBy(net.desc_nulls_last(), F.col("action_id"))
     return (
         actions.withColumn("net_impact", net)
         .withColumn("priority", F.row_number().over(w))

@@ -5,28 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import actions, forecast, risk, sales
-from shelfwise.plans.common import ACTIVITY_END, tables, write_table
+from shelfwise.plans.common import ACTIVITY_END, stored, tables, write_table
+from shelfwise.sources.versioned import publish_and_read
 
 
-def _inputs(spark: SparkSession, root: str, as_of: str):
-    t = tables(spark, root)
-    daily = sales.daily_sales(t.pos_lines)
+def _cover(spark: SparkSession, root: str, t, as_of: str) -> DataFrame:
+    """Days of cover, written once: every kind of action reads it, and the raw lines are scanned only here."""
     cover = risk.cover_from_lines(t.inventory, t.pos_lines, as_of)
-    anomalies = forecast.detect_anomalies(forecast.baseline_scored_history(daily, t.calendar))
-    return t, cover, anomalies
+    return publish_and_read(stored(spark, root, "action_cover"), cover, meta={"as_of": as_of})
 
 
 def recommend_actions(spark: SparkSession, root: str, as_of: str = ACTIVITY_END) -> DataFrame:
     """Transfer, reorder, price and exposure actions for the day, written as the day's action table."""
-    t, cover, anomalies = _inputs(spark, root, as_of)
-    table = actions.recommend_actions(cover, anomalies, t.stores, t.skus, as_of)
+    t = tables(spark, root)
+    anomalies = forecast.detect_anomalies(forecast.baseline_scored_history(sales.daily_sales(t.pos_lines), t.calendar))
+    table = actions.recommend_actions(_cover(spark, root, t, as_of), anomalies, t.stores, t.skus, as_of)
     return write_table(spark, root, "actions", table)
 
 
 def transfer_plan(spark: SparkSession, root: str, as_of: str = ACTIVITY_END) -> DataFrame:
     """Stock moves between stores of one region, before reordering."""
-    t, cover, _ = _inputs(spark, root, as_of)
-    return actions.transfer_plan(cover, t.stores)
+    t = tables(spark, root)
+    return actions.transfer_plan(_cover(spark, root, t, as_of), t.stores)
 
 
 def action_payloads(spark: SparkSession, root: str, as_of: str = ACTIVITY_END) -> DataFrame:

@@ -169,7 +169,7 @@ def latest_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_next_day(spark: SparkSession, root: str, as_of: str = ACTIVITY_END, lookback: int = 7) -> DataFrame:
-    """One-step-ahead demand for the day after ``as_of`` per series.
+    """One-step-ahead demand for the day after ``as_of`` per series; later sales are not looked at.
 
     Inputs for the new day follow the feature table's row logic: lag 1 is the
     latest feature row's quantity, lag 7 the seventh latest, and the trailing
@@ -181,7 +181,8 @@ def forecast_next_day(spark: SparkSession, root: str, as_of: str = ACTIVITY_END,
     ship_package(spark)
     t = tables(spark, root)
     target = F.date_add(F.lit(as_of).cast("date"), 1)
-    feats = _features(t).where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
+    known = F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & (F.col("d") <= F.lit(as_of).cast("date"))
+    feats = _features(t).where(known)
     recent = feats.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("d").desc()))
     ).where(F.col("_rn") <= lookback)

@@ -103,7 +103,30 @@ def test_payloads_valid_and_backlog_ranked(spark, small):
     for rows in per_store.values():
         assert [r.priority for r in sorted(rows, key=lambda r: r.priority)] == list(range(1, len(rows) + 1))
         nets = [r.net_impact for r in sorted(rows, key=lambda r: r.priority)]
-        assert nets == sorted(nets, reverse=True)
+        known = [n for n in nets if n is not None]
+        assert nets == sorted(known, reverse=True) + [None] * (len(nets) - len(known))
+
+
+def test_transferred_units_are_not_marked_down_and_unknown_costs_rank_last(spark):
+    # Made-up positions: A is overstocked, B is short of K1 in the same region, and C has no store to send to.
+    rows = [
+        ("A", "K1", Decimal(100), Decimal(0), 1.0, 100.0, 100.0, False, Decimal(28)),
+        ("B", "K1", Decimal(0), Decimal(0), 5.0, 0.0, 0.0, True, Decimal(140)),
+        ("C", "K1", Decimal(100), Decimal(0), 1.0, 100.0, 100.0, False, Decimal(28)),
+        ("C", "K2", Decimal(100), Decimal(0), 1.0, 100.0, 100.0, False, Decimal(28)),
+    ]
+    stores = spark.createDataFrame([("A", "N"), ("B", "N"), ("C", "S")], "store_id string, region string")
+    skus = spark.createDataFrame([("K1", 2.0, 5.0), ("K2", None, 50.0)], "sku_id string, unit_cost double, unit_price double")
+    quiet = spark.createDataFrame([], "store_id string, sku_id string, d date, direction string, residual double")
+    acts = actions.recommend_actions(spark.createDataFrame(rows, COVER), quiet, stores, skus, "2025-06-30")
+    found = {r.action_id: r for r in acts.collect()}
+    assert found["transfer:A:B:K1"].units == 70
+    assert "price:A:K1" not in found
+    assert found["price:C:K1"].units == found["price:C:K2"].units == 44
+    assert found["price:C:K2"].est_margin_impact is None
+    assert actions.action_payloads(acts).where("not valid").count() == 0
+    ranked = actions.action_backlog(acts).where("store_id = 'C'").orderBy("priority").collect()
+    assert [r.sku_id for r in ranked] == ["K1", "K2"]
 
 
 def test_reorder_quantity_is_exact(spark):
