@@ -51,11 +51,10 @@ def alias_edges(pages: DataFrame) -> DataFrame:
     """
     tag = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
     refresh = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
-    # A plain search is much cheaper than the patterns, which few pages need.
-    small = F.lower("html")
+    # A short search is much cheaper than the patterns, which few pages need.
     targets = F.array(
-        F.when(small.contains("canonical"), F.regexp_extract("html", tag, 1)),
-        F.when(small.contains("http-equiv"), F.regexp_extract("html", refresh, 1)),
+        F.when(F.col("html").rlike("(?i)canonical"), F.regexp_extract("html", tag, 1)),
+        F.when(F.col("html").rlike("(?i)http-equiv"), F.regexp_extract("html", refresh, 1)),
     )
     linked = pages.where("html is not null and url is not null").select("url", F.explode(targets).alias("target"))
     return linked.where(F.col("target").contains("://")).select(
