@@ -72,6 +72,39 @@ def baseline_forecast_error(scored: DataFrame) -> DataFrame:
     )
 
 
+def stored_forecast_error(forecasts: DataFrame, daily: DataFrame, as_of) -> DataFrame:
+    """Error of stored next-day forecasts per series and method, for days up to ``as_of``.
+
+    Of each series-day counts the last forecast made before the day began (ties:
+    the greatest value, then method). A day without sales had none; a day whose
+    quantity is unknown is left out. Methods are ``MODEL`` and
+    ``TRAILING_MEAN``, whatever their case and blanks; anything else is null.
+    """
+    name = F.translate(F.trim("method"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    made = forecasts.where(
+        F.col("forecast").isNotNull()
+        & (F.col("d") <= F.lit(as_of).cast("date"))
+        & (F.col("created_at") < F.col("d").cast("timestamp_ntz"))
+    )
+    counted = made.groupBy(*SERIES_DAY).agg(
+        F.max(F.struct("created_at", "forecast", F.when(name.isin("MODEL", "TRAILING_MEAN"), name).alias("method"))).alias("_f")
+    )
+    actual = daily.select(*SERIES_DAY, "qty", F.lit(True).alias("_sold"))
+    rows = (
+        counted.join(actual, list(SERIES_DAY), "left")
+        .withColumn("actual", F.when(F.col("_sold").isNull(), F.lit(0)).otherwise(F.col("qty")))
+        .where(F.col("actual").isNotNull())
+        .select(*SERIES, "_f.method", "actual", (F.col("actual") - F.col("_f.forecast")).alias("residual"))
+    )
+    missed, sold = F.sum(F.abs("residual")).cast("double"), F.sum(F.abs("actual")).cast("double")
+    return rows.groupBy(*SERIES, "method").agg(
+        F.count("*").alias("n"),
+        (missed / F.count("*")).alias("mae"),
+        (F.sum("residual").cast("double") / F.count("*")).alias("bias"),
+        F.when(sold != 0, missed / sold).alias("wape"),
+    )
+
+
 def recursive_forecast(daily: DataFrame, horizon: int = 14, lookback: int = 7) -> DataFrame:
     """A ``horizon``-day demand path per series from a recursive trailing mean.
 

@@ -79,6 +79,46 @@ def reorder_suggestions(cover: DataFrame, target_days: int = 14, window_days: in
     )
 
 
+def stock_projection(cover: DataFrame, current: DataFrame, as_of, horizon: int = 14, window_days: int = 28) -> DataFrame:
+    """Stock of every series of ``cover`` at the end of each of the ``horizon`` days after ``as_of``.
+
+    Each day starts with the stock of the day before (0 for a negative count),
+    gains the undelivered purchase-order lines promised for it and loses the
+    mean daily demand; what demand finds no stock for is ``short`` and is not
+    made up later. Overdue lines and lines without a promise bring nothing.
+
+    With P the running sum of arrivals less demand and S the first stock, stock
+    that never falls below 0 is ``P - min(-S, lowest P so far)``: two running
+    aggregates over one short window per series, exact in decimals.
+    """
+    day = F.lit(as_of).cast("date")
+    units = "decimal(22,3)"
+    due = current.where(F.col("delivered_date").isNull() & F.col("promised_date").between(F.date_add(day, 1), F.date_add(day, horizon)))
+    arrivals = due.groupBy(*SERIES, F.col("promised_date").alias("d")).agg(
+        F.sum(F.coalesce("shipped_qty", "ordered_qty")).cast(units).alias("arrivals")
+    )
+    demand = F.greatest(F.round(F.col("_sold") / F.lit(window_days), 3), F.lit(0)).cast(units)
+    days = cover.select(
+        *SERIES,
+        F.greatest("on_hand", F.lit(0)).cast(units).alias("_first"),
+        demand.alias("demand"),
+        F.explode(F.sequence(F.date_add(day, 1), F.date_add(day, horizon))).alias("d"),
+    )
+    order = Window.partitionBy(*SERIES).orderBy("d")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        days.join(arrivals, [*SERIES, "d"], "left")
+        .withColumn("arrivals", F.coalesce("arrivals", F.lit(0)).cast(units))
+        .withColumn("_net", F.sum(F.col("arrivals") - F.col("demand")).over(so_far))
+        .withColumn("stock", (F.col("_net") - F.least(-F.col("_first"), F.min("_net").over(so_far))).cast(units))
+        .withColumn("_before", F.coalesce(F.lag("stock").over(order), "_first"))
+        .select(
+            *SERIES, "d", "demand", "arrivals", "stock",
+            (F.col("demand") + F.col("stock") - F.col("_before") - F.col("arrivals")).cast(units).alias("short"),
+        )
+    )
+
+
 def markdown_candidates(cover: DataFrame, skus: DataFrame, target_days: int = 14, factor: int = 4) -> DataFrame:
     """Series holding more than ``factor`` x ``target_days`` of cover, with the excess and its cost."""
     limit = float(factor * target_days)

@@ -95,6 +95,37 @@ def stockout_episodes(inventory: DataFrame, daily: DataFrame) -> DataFrame:
     ).select("store_id", "sku_id", "start_date", "end_date", "days", "units_sold")
 
 
+def stockout_causes(episodes: DataFrame, current: DataFrame) -> DataFrame:
+    """Each stockout episode with the purchase-order line last promised on or before its first day, and a cause.
+
+    ``no_order`` without such a line; ``late`` if it had not been delivered by
+    the first day; else ``short`` if it shipped less than ordered or nothing
+    known; else ``other``. Lines promised for one day go by the greatest
+    ``po_id``. Lines and episodes of a series are put in one order and each
+    episode takes the last line before it, so no episode meets every line.
+    """
+    line = F.struct("po_id", "promised_date", "delivered_date", "shipped_qty", "ordered_qty")
+    orders = current.where(F.col("promised_date").isNotNull()).select(
+        *SERIES, F.col("promised_date").alias("_d"), F.lit(None).cast("int").alias("days"), line.alias("_line")
+    )
+    starts = episodes.select(*SERIES, F.col("start_date").alias("_d"), "days")
+    before = Window.partitionBy(*SERIES).orderBy("_d", F.col("days").isNotNull(), "_line.po_id")
+    traced = (
+        orders.unionByName(starts, allowMissingColumns=True)
+        .withColumn("_last", F.last("_line", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("days").isNotNull())
+        .select(*SERIES, F.col("_d").alias("start_date"), "days", "_last.*")
+    )
+    on_time = F.col("delivered_date") <= F.col("start_date")
+    cause = (
+        F.when(F.col("po_id").isNull(), "no_order")
+        .when(~F.coalesce(on_time, F.lit(False)), "late")
+        .when(~F.coalesce(F.col("shipped_qty") >= F.col("ordered_qty"), F.lit(False)), "short")
+        .otherwise("other")
+    )
+    return traced.select(*SERIES, "start_date", "days", "po_id", "promised_date", "delivered_date", cause.alias("cause"))
+
+
 def intraday_snapshot_report(inventory: DataFrame) -> DataFrame:
     """Series-days with more than one stock snapshot."""
     return (

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import SERIES_DAY
-from shelfwise.operators import forecast, risk, sales, stock
+from shelfwise.operators import delivery, forecast, risk, sales, stock
 from shelfwise.plans.common import ACTIVITY_END, tables
-from shelfwise.plans.derived import DAILY_SALES_SQL
+from shelfwise.plans.derived import CURRENT_SHIPMENTS_SQL, DAILY_SALES_SQL
+from shelfwise.plans.reports import STOCKOUT_EPISODES_SQL
 
 # The four weeks that end on the default as-of day.
 RECENT_START = "2025-06-03"
@@ -170,6 +171,77 @@ def reorder_points(spark: SparkSession, root: str, as_of: str = ACTIVITY_END) ->
     return risk.reorder_points(t.inventory, t.pos_lines, t.shipments, as_of)
 
 
+def stock_projection(spark: SparkSession, root: str, as_of: str = ACTIVITY_END, horizon: int = 14) -> DataFrame:
+    """Projected stock, arrivals and shortage per series and day over the next two weeks."""
+    t = tables(spark, root)
+    return risk.stock_projection(_cover(t, as_of), delivery.current_shipments(t.shipments), as_of, horizon)
+
+
+# Walks day by day, each day starting from the stock of the one before.
+STOCK_PROJECTION_SQL = f"""
+with recursive daily as ({DAILY_SALES_SQL}), cur as ({CURRENT_SHIPMENTS_SQL}),
+c as (
+  select store_id, sku_id, greatest(min(on_hand), 0)::decimal(22,3) as first,
+         greatest(round(coalesce((select sum(qty) from daily s where s.store_id = i.store_id and s.sku_id = i.sku_id
+           and s.d between date '2025-06-03' and date '2025-06-30'), 0)::decimal(30,12) / 28, 3), 0)::decimal(22,3) as demand
+  from inventory i where as_of_date = date '2025-06-30' group by all having min(on_hand) is not null),
+a as (select store_id, sku_id, promised_date as d, sum(coalesce(shipped_qty, ordered_qty))::decimal(22,3) as arrivals
+      from cur where delivered_date is null group by all),
+g as (select c.*, k.d, coalesce(a.arrivals, 0)::decimal(22,3) as arrivals
+      from c join calendar k on k.d between date '2025-07-01' and date '2025-07-14'
+      left join a on a.store_id = c.store_id and a.sku_id = c.sku_id and a.d = k.d),
+w as (
+  select store_id, sku_id, date '2025-06-30' as d, demand, 0::decimal(22,3) as arrivals, first as stock, 0::decimal(22,3) as short
+  from c
+  union all
+  select g.store_id, g.sku_id, g.d, g.demand, g.arrivals,
+         greatest(0, w.stock + g.arrivals - g.demand)::decimal(22,3), greatest(0, g.demand - w.stock - g.arrivals)::decimal(22,3)
+  from w join g on g.store_id = w.store_id and g.sku_id = w.sku_id and g.d = w.d + 1)
+select store_id, sku_id, d, demand, arrivals, stock, short from w where d > date '2025-06-30'
+"""
+
+
+def stockout_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Each stockout episode with the order last due before it, telling late and short deliveries from other causes."""
+    t = tables(spark, root)
+    episodes = stock.stockout_episodes(t.inventory, sales.daily_sales(t.pos_lines))
+    return stock.stockout_causes(episodes, delivery.current_shipments(t.shipments))
+
+
+STOCKOUT_CAUSES_SQL = f"""
+with e as ({STOCKOUT_EPISODES_SQL}), cur as ({CURRENT_SHIPMENTS_SQL}),
+r as (
+  select e.store_id, e.sku_id, e.start_date, e.days, l.po_id, l.promised_date, l.delivered_date, l.shipped_qty, l.ordered_qty,
+         row_number() over (partition by e.store_id, e.sku_id, e.start_date order by l.promised_date desc, l.po_id desc) as place
+  from e left join cur l on l.store_id = e.store_id and l.sku_id = e.sku_id and l.promised_date <= e.start_date)
+select store_id, sku_id, start_date, days, po_id, promised_date, delivered_date,
+       case when po_id is null then 'no_order'
+            when delivered_date is null or delivered_date > start_date then 'late'
+            when shipped_qty is null or shipped_qty < ordered_qty then 'short' else 'other' end as cause
+from r where place = 1
+"""
+
+
+def forecast_accuracy_by_method(spark: SparkSession, root: str, as_of: str = ACTIVITY_END) -> DataFrame:
+    """Error of the stored next-day forecasts per series, split by demand model and trailing mean."""
+    t = tables(spark, root)
+    return forecast.stored_forecast_error(t.forecasts, sales.daily_sales(t.pos_lines), as_of)
+
+
+FORECAST_ACCURACY_BY_METHOD_SQL = f"""
+with daily as ({DAILY_SALES_SQL}),
+f as (select *, case upper(trim(method)) when 'MODEL' then 'MODEL' when 'TRAILING_MEAN' then 'TRAILING_MEAN' end as label
+      from forecasts where forecast is not null and d <= date '2025-06-30' and created_at < d),
+p as (select *, row_number() over (partition by d, store_id, sku_id
+        order by created_at desc, forecast desc, label desc nulls last) as place from f),
+r as (select p.store_id, p.sku_id, p.label, case when s.d is null then 0 else s.qty end as actual, p.forecast
+      from p left join daily s on s.d = p.d and s.store_id = p.store_id and s.sku_id = p.sku_id where place = 1)
+select store_id, sku_id, label as method, count(*) as n, avg(abs(actual - forecast)) as mae, avg(actual - forecast) as bias,
+       case when sum(abs(actual)) <> 0 then sum(abs(actual - forecast))::double / sum(abs(actual))::double end as wape
+from r where actual is not null group by all
+"""
+
+
 def markdown_candidates(spark: SparkSession, root: str, target_days: int = 14) -> DataFrame:
     """Series with far more stock than demand needs."""
     t = tables(spark, root)

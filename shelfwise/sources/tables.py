@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "data_tests": _schema(("test_name", _STR), ("severity", _STR), ("sql_text", _STR)),
     "sales_feed": _schema(("source_file", _STR), ("line_no", T.IntegerType()), ("payload", _STR)),
+    "forecasts": _schema(
+        ("d", _DATE), ("store_id", _STR), ("sku_id", _STR), ("method", _STR), ("forecast", T.DecimalType(22, 3)),
+        ("created_at", _TS),
+    ),
 }
 
 BASE_TABLES = tuple(SCHEMAS)

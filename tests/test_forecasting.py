@@ -14,6 +14,9 @@ CASES = [
     (forecasting.markdown_candidates, forecasting.MARKDOWN_CANDIDATES_SQL),
     (forecasting.exposure_candidates, forecasting.EXPOSURE_CANDIDATES_SQL),
     (forecasting.series_detail, forecasting.SERIES_DETAIL_SQL),
+    (forecasting.stock_projection, forecasting.STOCK_PROJECTION_SQL),
+    (forecasting.stockout_causes, forecasting.STOCKOUT_CAUSES_SQL),
+    (forecasting.forecast_accuracy_by_method, forecasting.FORECAST_ACCURACY_BY_METHOD_SQL),
 ]
 
 
