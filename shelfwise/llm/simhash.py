@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -69,18 +68,12 @@ def likeness(a: str, b: str) -> Column:
     return 1 - distance(a, b) / BITS
 
 
-def _block(column: str, k: int) -> Column:
-    half, at = ("hi", "lo")[k // 4], 16 * (k % 4)
-    return F.shiftrightunsigned(f"{column}.{half}", at).bitwiseAND(F.lit(0xFFFF))
-
-
 def _tables(rows: DataFrame, column: str) -> DataFrame:
-    """One row per permuted table: ``bucket`` holds the table's number and its two leading blocks."""
-    keys = [
-        F.lit(t) * (1 << 32) + _block(column, i) * (1 << 16) + _block(column, j)
-        for t, (i, j) in enumerate(combinations(range(BLOCKS), 2))
-    ]
-    return rows.withColumn("bucket", F.explode(F.array(*keys)))
+    """One row per permuted table: ``bucket`` holds the numbers of its two leading blocks, then the blocks themselves."""
+    blocks = f"flatten(transform(array({column}.hi, {column}.lo), half -> transform(sequence(0, 3), k -> shiftrightunsigned(half, 16 * k) & 65535)))"
+    keys = f"""flatten(transform(sequence(0, {BLOCKS - 2}), i -> transform(sequence(i + 1, {BLOCKS - 1}), j ->
+        shiftleft(bigint({BLOCKS} * i + j), 32) + blocks[i] * 65536 + blocks[j])))"""
+    return rows.withColumn("blocks", F.expr(blocks)).withColumn("bucket", F.explode(F.expr(keys))).drop("blocks")
 
 
 def near_counts(documents: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -96,18 +89,16 @@ def near_counts(documents: DataFrame, queries: DataFrame, radius: int = RADIUS)
         raise ValueError(f"at most {BLOCKS - 2} bits can differ with {BLOCKS} blocks")
     entries = documents.groupBy("fingerprint").agg(F.count("*").alias("copies"))
     asked = queries.select(F.col("fingerprint").alias("query")).distinct()
-    same = F.array(*[_block("query", k) == _block("fingerprint", k) for k in range(BLOCKS)])
-    first = F.expr("array_position(same, true)")
     left, right = _tables(asked, "query").alias("q"), _tables(entries, "fingerprint").alias("e")
-    # The first two equal blocks name the one table that reports the pair.
-    pairs = list(combinations(range(BLOCKS), 2))
-    table = F.shiftright("q.bucket", 32)
-    leads = F.element_at(F.array(*[F.array(F.lit(i + 1), F.lit(j + 1)) for i, j in pairs]), (table + 1).cast("int"))
     met = left.join(right, (F.col("q.bucket") == F.col("e.bucket")) & (distance("query", "fingerprint") <= radius))
+    # The first two equal blocks name the one table that reports the pair.
+    equal = F.expr(
+        f"""filter(sequence(0, {BLOCKS - 1}), k ->
+            shiftrightunsigned(if(k < 4, query.hi ^ fingerprint.hi, query.lo ^ fingerprint.lo), 16 * (k % 4)) & 65535 = 0)"""
+    )
     return (
-        met.select("query", "copies", same.alias("same"), leads.alias("leads"))
-        .withColumn("first", first)
-        .where("leads[0] = first and leads[1] = first + array_position(slice(same, first + 1, 8), true)")
+        met.select("query", "copies", F.shiftright("q.bucket", 32).alias("table"), equal.alias("equal"))
+        .where(f"table = {BLOCKS} * equal[0] + equal[1]")
         .groupBy("query")
         .agg(F.sum("copies").alias("near_documents"))
     )
