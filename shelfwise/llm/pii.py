@@ -68,7 +68,11 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
 
 _ATOM = re.compile(r"[^\W_]+|\s+|.", re.S)
 # Words that announce a secret.
-_CUES = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|pwd|token|secret|key|auth|bearer|credential)s?\W{0,4}\Z")
+_CUE = r"(?:pass(?:word|wd|phrase)?|pwd|token|secret|key|auth|bearer|credential)s?"
+_CUES = re.compile(rf"(?i){_CUE}\W{{0,4}}\Z")
+# A cue word and a sign that gives it a value.
+_ASSIGNS = re.compile(rf"(?i){_CUE}[\"']?\s?[=:]\W{{0,2}}\Z")
+_CLOSED = re.compile(r"[.,;!?]?(?:[\s\"'<]|\Z)")
 _CHANGES = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 
 
@@ -79,6 +83,11 @@ def span_features(text: str, start: int, end: int) -> list[float]:
     letters = sum(map(str.isalpha, s))
     solid = s.isalnum()
     changes = len(_CHANGES.findall(s))
+    cued = bool(_CUES.search(text, max(0, start - 24), start))
+    assigned = cued and bool(_ASSIGNS.search(text, max(0, start - 24), start))
+    cased = digits == 0 and s[1:].lower() != s[1:] and not s.isupper()
+    # Only white space, a quote or the end follows, perhaps after a punctuation mark.
+    closed = cued and bool(_CLOSED.match(text, end))
     return [
         1.0,
         digits == len(s),
@@ -101,27 +110,35 @@ def span_features(text: str, start: int, end: int) -> list[float]:
         solid and changes >= 2,
         solid and changes >= 4,
         solid and s.isupper() and letters > 0 and digits > 0,
-        bool(_CUES.search(text, max(0, start - 24), start)),
+        cued,
         start > 0 and text[start - 1].isalnum(),
         end < len(text) and text[end].isalnum(),
         14 <= digits <= 19 and letters == 0 and _luhn(_digits(s)),
         letters == 0 and any(c in "()-" for c in s),
+        assigned,
+        digits == 0,
+        digits == 0 and assigned,
+        digits == 0 and (cased or len(s) >= 16),
+        cued and s[0].isalnum(),
+        closed,
+        closed and digits == 0 and s[0].isalnum() and s[-1].isalnum() and " " not in s,
     ]
 
 
 class _Lattice:
-    """All candidate spans of a short text: those of at most ``MAX_ATOMS`` atoms that hold a digit or ``@``."""
+    """All candidate spans of a short text: those of at most ``MAX_ATOMS`` atoms that hold a digit or ``@`` or follow a cue word."""
 
     def __init__(self, text: str):
         self.edges = [m.start() for m in _ATOM.finditer(text)] + [len(text)]
         blank = [text[a].isspace() for a in self.edges[:-1]]
         marked = [any("0" <= c <= "9" or c == "@" for c in text[a:b]) for a, b in zip(self.edges, self.edges[1:])]
+        cued = [not b and bool(_CUES.search(text, max(0, a - 24), a)) for a, b in zip(self.edges, blank)]
         self.spans = [
             (i, j)
             for j in range(1, len(self.edges))
             if not blank[j - 1]
             for i in range(max(0, j - MAX_ATOMS), j)
-            if not blank[i] and any(marked[i:j])
+            if not blank[i] and (cued[i] or any(marked[i:j]))
         ]
         self.features = np.array([span_features(text, self.edges[i], self.edges[j]) for i, j in self.spans], dtype=float)
 
@@ -197,7 +214,8 @@ def _example(rng: random.Random) -> tuple[str, dict[tuple[int, int], int]]:
 
     number = some(digits, 15, 15)
     card = next(number + d for d in digits if _luhn(number + d))
-    kind = rng.randrange(-3, len(KINDS))
+    # Beyond the kinds: ordinary words after a cue word, and secrets without any digit.
+    kind = rng.randrange(-4, len(KINDS) + 1)
     before = ""
     if kind == 0:
         value = f"{word()}{rng.choice(['.', '', '_'])}{some(digits, 0, 2)}@{word()}{some(digits, 0, 1)}.{rng.choice(['com', 'org', 'example.net'])}"
@@ -210,10 +228,22 @@ def _example(rng: random.Random) -> tuple[str, dict[tuple[int, int], int]]:
     elif kind == 4:
         style = rng.randrange(4)
         value = [some("abcdef" + digits, 16, 40), some("ABCDEFGHIJKLMNOPQRSTUVWXYZ" + digits, 16, 24), some(letters + digits, 10, 24)][style % 3]
-        value = value[:-2] + "7" + value[-1]
+        if value.isalpha():  # those without a digit are made below
+            value = value[:-2] + "7" + value[-1]
         # Unannounced secrets must be long to count.
         if style or len(value) < 16:
             before = rng.choice(["password=", "password: ", 'token = "', "api_key=", "secret: ", "key "])
+    elif kind == 5:
+        kind = 4
+        mixed = letters + letters.upper()
+        value = rng.choice([some(letters, 4, 14), some(mixed, 6, 14), some(letters, 16, 40), some(letters.upper(), 16, 24), some(mixed, 16, 40),
+                            f"{word()}{rng.choice('-_!$%&*@@')}{word()}", f"{word()}{rng.choice('-_$')}{word()}{rng.choice('-_$')}{word()}"])
+        # A plain word is a secret only where a sign assigns it.
+        signs = ["password=", "password: ", 'token = "', "api_key=", "secret: ", "pwd: ", 'passwd": "', "passphrase = "]
+        before = rng.choice(signs + ["key ", "token ", "Bearer "] * (value.isalpha() and len(value) >= 16))
+    elif kind == -4:
+        before = rng.choice(["key ", "keys ", "secret ", "token ", "tokens, ", "password ", "passwords. ", "pass ", "credentials ", "monkey "])
+        value = word()
     else:  # ordinary numbers, dates, versions, prices and codes
         value = rng.choice(
             [some(digits, 1, 13), f"{rng.randint(1, 9)}.{rng.randint(0, 9)}", f"20{some(digits, 2, 2)}-{some('01', 2, 2)}-{some('12', 2, 2)}",
@@ -244,15 +274,19 @@ def fit_spans(examples: int = 400, passes: int = 12, seed: int = 7) -> np.ndarra
 
 
 _MARK = re.compile(r"[0-9@]")
-# Characters of context on either side of a digit or ``@``.
+_MARK_OR_CUE = re.compile(rf"(?i)[0-9@]|{_CUE}")
+# One of these is in every cue word. Looking for them is much cheaper than the pattern, which few texts need.
+_CUE_PARTS = ("pass", "pwd", "token", "secret", "key", "auth", "bearer", "credential")
+# Characters of context on either side of a digit, ``@`` or the end of a cue word.
 _AROUND = 32
 
 
 def _regions(text: str) -> Iterator[tuple[int, int]]:
-    """The stretches around digits and ``@``, widened to white space; all other text can hold no span."""
+    """The stretches around digits, ``@`` and cue words; all other text can hold no span."""
     low = high = None
-    for m in _MARK.finditer(text):
-        at = m.start()
+    lowered = text.lower()
+    for m in (_MARK_OR_CUE if any(part in lowered for part in _CUE_PARTS) else _MARK).finditer(text):
+        at = m.end() - 1
         if high is not None and at <= high + _AROUND:
             high = at
             continue
