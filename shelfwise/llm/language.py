@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import corpus_table, workers_ready
 
 UNKNOWN = "und"
-# The model is fitted on at most this many labelled documents, drawn by a hash of their text.
+# The model is fitted on about this many different labelled documents, drawn by a hash of text and language.
 FIT_DOCUMENTS = 4_000
 # Entries kept of the model's two tables, the most frequent first: they bound what every worker holds.
 MODEL_WORDS = 60_000
@@ -66,16 +66,24 @@ def _log_frequencies(counts: DataFrame, key: str, keep: int, languages: list[str
     return dict(zip(top[key], logs, strict=True))
 
 
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the different ``rows``, or all if they are fewer; never none of some.
+
+    Rows with the lowest hashes are taken. Only hashes of all rows are shuffled, never all texts.
+    """
+    hashed = F.xxhash64(*rows.columns)
+    count, lowest = rows.select(hashed.alias("hash")).distinct().agg(F.count("*"), F.min("hash")).first()
+    if count > size:
+        rows = rows.where(hashed <= max(lowest, size * 2**64 // count - 2**63))
+    return rows.distinct()
+
+
 def fit_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of labelled rows; rows without either are left out.
+    """Learn from the ``text`` and ``lang`` of labelled rows; rows without either are left out, and copies count once.
 
     Counting runs on the cluster; only the bounded word and n-gram tables reach the driver.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = fit_documents / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(fit_documents)
-        rows = rows.repartition("text")  # a limit leaves one partition
+    rows = _sample(labelled.where("text is not null and lang is not null").select("text", "lang"), fit_documents)
     words = (
         rows.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
         .groupBy("lang", "word")
