@@ -34,6 +34,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = REVISIT_BYTE
     exact header bytes of every record with that digest. Of equal payloads of at
     least ``least_bytes`` bytes the smallest ``page_id`` is the response and the
     others revisit it. Line breaks in a URL are percent-encoded; a null URL has no target header.
+    A null ``page_id`` has no record id header; payloads of such pages alone are
+    all responses, since a revisit could not name the first of them.
     """
     content = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     facts = cut(
@@ -47,12 +49,12 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = REVISIT_BYTE
     )
     firsts = facts.groupBy("digest").agg(F.min("page_id").alias("first"))
     records = facts.join(firsts, "digest")
-    revisit = (F.col("bytes") >= least_bytes) & (F.col("page_id") != F.col("first"))
+    revisit = (F.col("bytes") >= least_bytes) & F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     target = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         F.when(revisit, "WARC-Type: revisit\r\n").otherwise("WARC-Type: response\r\n"),
-        _header(F.col("page_id"), "WARC-Record-ID"),
+        F.coalesce(_header(F.col("page_id"), "WARC-Record-ID"), F.lit("")),
         F.when(revisit, _header(F.col("first"), "WARC-Refers-To")).otherwise(""),
         F.when(
             revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
@@ -67,13 +69,12 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = REVISIT_BYTE
         F.lit("\r\n\r\n"),
     )
     records.select("page_id", "digest", F.encode(header, "UTF-8").alias("header")).write.parquet(f"{folder}/headers")
-    # The first page of each digest brings its payload: one row each, dealt evenly by page.
-    keep = firsts.where("first is not null").select(F.col("first").alias("page_id"), "digest")
+    # The first page of each digest brings its payload: one row each, dealt evenly by page, or by digest if no page has an id.
+    keep = firsts.select(F.coalesce(F.col("first").cast("string"), "digest").alias("bearer"), "digest")
     (
-        pages.where("page_id is not null")
-        .withColumn("content", content)
-        .select("page_id", "content")
-        .join(keep, "page_id")
+        pages.withColumn("content", content)
+        .select(F.coalesce(F.col("page_id").cast("string"), F.sha2("content", 256)).alias("bearer"), "content")
+        .join(keep, "bearer")
         .where(F.sha2("content", 256) == F.col("digest"))
         .dropDuplicates(["digest"])
         .select("digest", "content")
