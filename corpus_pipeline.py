@@ -50,8 +50,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and pack the documents into training sequences, in their order."""
-    return pack_documents(docs)
+    """Encode and pack the documents into training sequences, in the order of the mix.
+
+    The order is worked out anew, since stored files may be read in any order.
+    """
+    return pack_documents(mix_by_source(spark, docs, sf_dir))
 
 
 STAGES = [

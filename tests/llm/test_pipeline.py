@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfwise.llm.mixing import mix_sources
 
 
 def test_stages_keep_clean_documents_and_apply_their_decisions(spark):
@@ -19,6 +20,16 @@ def test_stages_keep_clean_documents_and_apply_their_decisions(spark):
     assert docs.where("doc_id = 3").first().text == "mail <email> please"
 
 
+def test_packing_follows_the_mix_whatever_order_rows_arrive_in(spark):
+    docs = spark.range(800).selectExpr("id as doc_id", "'a b c' as text", "'en' as lang", "if(id % 4 = 0, 'a', 'b') as source", "5L as n_chars")
+    place = {r.doc_id: r.mix_order for r in mix_sources(docs).collect()}
+    tasks = {}
+    for r in corpus_pipeline.pack_sequences(spark, docs.orderBy(F.desc("doc_id")), "").select("doc_id", "sequence_id").collect():
+        tasks.setdefault(r.sequence_id >> 36, []).append(place[r.doc_id])
+    spans = [(min(p), max(p)) for _, p in sorted(tasks.items())]
+    assert len(spans) > 1 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_pipeline_packs_the_documents_table(spark, small):
     packed = corpus_pipeline.run(spark, small)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0
