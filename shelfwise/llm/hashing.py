@@ -21,6 +21,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes between words that consist of ASCII digits, letters and everything beyond ASCII.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,14 +61,14 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each row, A-Z lower-cased, and the row offsets into them.
 
-    Words are runs of anything but ASCII white space; a word never crosses rows.
+    Words are runs of anything but ``blank`` bytes, by default ASCII white space; a word never crosses rows.
     """
     if not len(raw):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = ~_BLANK[raw]
+    inside = ~blank[raw]
     edge = np.zeros(len(raw) + 1, dtype=bool)
     edge[offsets] = True
     starts = inside.copy()
