@@ -37,6 +37,7 @@ class Encoder:
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._special = special
+        self.pieces = {i: token for token, i in ranks.items()}
         self._merge = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._split = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
 
@@ -48,6 +49,10 @@ class Encoder:
             at = m.end()
         return ids + self._merge(text[at:]) if at else self._merge(text)
 
+    def encode_plain(self, text: str) -> list[int]:
+        """The ids of a text in which special tokens are ordinary text."""
+        return self._merge(text)
+
 
 _ENCODERS: dict[str, Encoder] = {}
 
