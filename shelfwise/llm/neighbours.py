@@ -14,8 +14,10 @@ from shelfwise.llm.tables import corpus_table, workers_ready
 
 NEIGHBOURS = 20
 # Query vectors held by one tile, and candidate vectors multiplied with them at once.
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 2048
+# Candidates that one task holds against its queries. Each such strip adds up to k rows a query to the merge.
+STRIP_VECTORS = 1 << 16
 
 
 class _Codes:
@@ -114,7 +116,6 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     result is exact.
     """
     workers_ready(embeddings)
-    session = embeddings.sparkSession
 
     def usable(rows: DataFrame) -> DataFrame:
         fine = F.expr(
@@ -125,7 +126,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
 
     asked = usable(queries)
     groups = max(1, -(-asked.count() // QUERY_BLOCK))
-    strips = max(1, -(-int(session.conf.get("spark.sql.shuffle.partitions")) // groups))
+    strips = max(1, -(-embeddings.count() // STRIP_VECTORS))
 
     def dealt(rows: DataFrame, candidate: bool) -> DataFrame:
         across = F.explode(F.sequence(F.lit(0), F.lit((groups if candidate else strips) - 1)))
