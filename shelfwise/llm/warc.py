@@ -69,13 +69,10 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = REVISIT_BYTE
         F.lit("\r\n\r\n"),
     )
     records.select("page_id", "digest", F.encode(header, "UTF-8").alias("header")).write.parquet(f"{folder}/headers")
-    # The first page of each digest brings its payload: one row each, dealt evenly by page, or by digest if no page has an id.
-    keep = firsts.select(F.coalesce(F.col("first").cast("string"), "digest").alias("bearer"), "digest")
+    # Copies drop out within each task before the rest is dealt by digest, so each payload travels about once.
     (
-        pages.withColumn("content", content)
-        .select(F.coalesce(F.col("page_id").cast("string"), F.sha2("content", 256)).alias("bearer"), "content")
-        .join(keep, "bearer")
-        .where(F.sha2("content", 256) == F.col("digest"))
+        pages.select(content.alias("content"))
+        .withColumn("digest", F.sha2("content", 256))
         .dropDuplicates(["digest"])
         .select("digest", "content")
         .write.parquet(f"{folder}/payloads")
@@ -83,55 +80,60 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = REVISIT_BYTE
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of an archive: ``header`` and ``digest``, joined with the facts of their verified payload.
+    """Every original record as ``record``: its header bytes, block and closing line breaks, ready for a WARC file.
 
-    Payload length and SHA-1 are computed from the stored bytes, whose SHA-256
-    must equal the digest they are kept under; else the read fails.
+    ``payload_bytes`` is the length of the whole payload, which a revisit's block
+    leaves out. Stored bytes whose SHA-256 is not the digest they are kept under fail the read.
     """
     stored = spark.read.parquet(f"{folder}/payloads")
     broken = F.raise_error(F.concat(F.lit("payload does not match its digest "), "digest"))
-    facts = stored.select(
-        F.when(F.sha2("content", 256) == F.col("digest"), F.col("digest")).otherwise(broken).alias("digest"),
+    payloads = stored.select(
+        F.when(F.sha2("content", 256) == F.col("digest"), F.col("digest")).otherwise(broken).alias("digest"), "content"
+    )
+    records = spark.read.parquet(f"{folder}/headers").join(payloads, "digest")
+    revisit = F.decode("header", "UTF-8").contains("\r\nWARC-Type: revisit\r\n")
+    block = F.when(revisit, F.lit(b"")).otherwise(F.col("content"))
+    return records.select(
+        "page_id",
+        F.concat("header", block, F.lit(b"\r\n\r\n")).alias("record"),
         F.octet_length("content").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("content")).alias("payload_digest"),
     )
-    return spark.read.parquet(f"{folder}/headers").select("header", "digest").join(facts, "digest")
-
-
-def restore_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every original record as ``record``: its header bytes, block and closing line breaks, ready for a WARC file."""
-    records = spark.read.parquet(f"{folder}/headers").join(spark.read.parquet(f"{folder}/payloads"), "digest")
-    text = F.decode("header", "UTF-8")
-    block = F.when(text.contains("\r\nWARC-Type: revisit\r\n"), F.encode(F.lit(""), "UTF-8")).otherwise(F.col("content"))
-    return records.select("page_id", F.concat("header", block, F.encode(F.lit("\r\n\r\n"), "UTF-8")).alias("record"))
 
 
 def export_warc(spark: SparkSession, folder: str, target: str) -> None:
     """Write the records of an archive as ordinary WARC files into the new folder ``target``, one file a task."""
     ending = "\r\n\r\n"
     text = F.decode("record", "UTF-8")
-    lines = restore_records(spark, folder).select(F.substring(text, F.lit(1), F.length(text) - len(ending)).alias("value"))
+    lines = read_archive(spark, folder).select(F.substring(text, F.lit(1), F.length(text) - len(ending)).alias("value"))
     lines.write.option("lineSep", ending).text(target)
 
 
 def record_facts(records: DataFrame) -> DataFrame:
-    """What the headers of archived records say: ``page_id, payload_bytes, payload_digest, record_type, refers_to``."""
-    text = F.decode("header", "UTF-8")
+    """What rebuilt records say: ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
 
-    def field(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    Everything but the length comes from the header within ``record``. The block
+    of a response must have the digest that its header states; else this fails.
+    """
+    text = F.decode("record", "UTF-8")
 
-    return records.select(
-        field(r"\r\nWARC-Record-ID: <urn:page:(-?\d+)>\r\n").cast("long").alias("page_id"),
+    def field(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract("head", pattern, 1), F.lit(""))
+
+    start = F.octet_length("head") + 4
+    block = F.substring("record", start + 1, F.octet_length("record") - start - 4)
+    said, kind = field(r"\r\nWARC-Payload-Digest: sha1:(\w+)"), field(r"\r\nWARC-Type: (\w+)")
+    fine = (kind == "revisit") | (said == base32_sha1(block))
+    return records.withColumn("head", F.substring_index(text, "\r\n\r\n", 1)).select(
+        field(r"\r\nWARC-Record-ID: <urn:page:(-?\d+)>").cast("long").alias("page_id"),
         "payload_bytes",
-        "payload_digest",
-        field(r"\r\nWARC-Type: (\w+)\r\n").alias("record_type"),
-        field(r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>\r\n").cast("long").alias("refers_to"),
+        F.when(fine, said).otherwise(F.raise_error(F.concat(F.lit("block does not match "), said))).alias("payload_digest"),
+        kind.alias("record_type"),
+        field(r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>").cast("long").alias("refers_to"),
     )
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive the whole pages table in the shared folder, read it back and report each record."""
+    """Archive the whole pages table in the shared folder, rebuild its records and report each."""
     folder = f"{shared_dir(spark)}/archives/{uuid.uuid4().hex}"
     write_archive(corpus_table(spark, root, "pages"), folder)
     return record_facts(read_archive(spark, folder))
