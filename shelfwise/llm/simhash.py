@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +15,10 @@ BITS = 128
 RADIUS = 6
 # The fingerprint is cut into this many blocks. Six bits can spoil six of eight, so two stay equal.
 BLOCKS = 8
+# Distinct words that vote at once, about 1 KB each.
+VOTING_TERMS = 1 << 14
+
+_MARKS = "fingerprints of all columns"
 
 
 def _vote(words: np.ndarray) -> np.ndarray:
@@ -25,9 +26,21 @@ def _vote(words: np.ndarray) -> np.ndarray:
     terms, counts = np.unique(words, return_counts=True)
     # Whole-number weights keep every sum exact, so equal texts agree on any machine.
     weights = np.rint(16 * np.log2(1 + counts))
-    both = np.stack([terms, mix(terms ^ np.uint64(BITS))], axis=1)
-    bits = np.unpackbits(both.view(np.uint8), axis=1, bitorder="little").astype(np.float64)
-    return np.packbits(2 * (weights @ bits) > weights.sum(), bitorder="little").view(np.int64)
+    votes = np.zeros(BITS)
+    for i in range(0, len(terms), VOTING_TERMS):
+        part = terms[i : i + VOTING_TERMS]
+        both = np.stack([part, mix(part ^ np.uint64(BITS))], axis=1)
+        votes += weights[i : i + VOTING_TERMS] @ np.unpackbits(both.view(np.uint8), axis=1, bitorder="little").astype(np.float64)
+    return np.packbits(2 * votes > weights.sum(), bitorder="little").view(np.int64)
+
+
+def _of_texts(texts: pa.Array) -> pa.Array:
+    out = np.zeros((len(texts), 2), dtype=np.int64)
+    for first, raw, offsets in text_slices(texts):
+        words, bounds = word_hashes(raw, offsets)
+        for i in np.flatnonzero(np.diff(bounds)):
+            out[first + i] = _vote(words[bounds[i] : bounds[i + 1]])
+    return pa.StructArray.from_arrays([pa.array(out[:, k]) for k in (0, 1)], names=["hi", "lo"])
 
 
 def fingerprints(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -37,20 +50,19 @@ def fingerprints(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
     distinct word of the whole text, A-Z lower-cased, votes with its hash: each
     bit gets the sign of the sum, weighted by the logarithm of the word's count.
     Equal texts have equal fingerprints; null, empty and blank texts have all bits 0.
+    Existing columns of the new names are replaced.
     """
     workers_ready(documents)
+    names = list(columns.values())
+
+    # One function for all columns, so that a task needs one Python worker.
+    def mark(*texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([_of_texts(t) for t in texts], names=[f"f{i}" for i in range(len(texts))])
 
-    @F.pandas_udf("hi long, lo long")
-    def of_text(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            out = np.zeros((len(texts), 2), dtype=np.int64)
-            for first, raw, offsets in text_slices(pa.array(texts, pa.large_string(), from_pandas=True)):
-                words, bounds = word_hashes(raw, offsets)
-                for i in np.flatnonzero(np.diff(bounds)):
-                    out[first + i] = _vote(words[bounds[i] : bounds[i + 1]])
-            yield pd.DataFrame(out, columns=["hi", "lo"])
-
-    return documents.withColumns({name: of_text(text) for text, name in columns.items()})
+    shape = ", ".join(f"f{i} struct<hi:long,lo:long>" for i in range(len(names)))
+    marks = F.arrow_udf(mark, shape)(*columns)
+    marked = documents.select(*[documents[c] for c in documents.columns if c not in names], marks.alias(_MARKS))
+    return marked.select(*[c for c in marked.columns if c != _MARKS], *[F.col(f"{_MARKS}.f{i}").alias(n) for i, n in enumerate(names)])
 
 
 def as_hex(fingerprint: str) -> Column:

@@ -26,6 +26,15 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# Bytes of rows handed to a Python worker at once, unless the session sets its own limit. Long texts
+# make the usual 10,000 rows a batch large, and each worker holds a batch several times over.
+BATCH_BYTES = 8 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def workers_ready(df: DataFrame) -> None:
-    """Make this package importable in the Python workers that serve ``df``."""
-    ship_package(df.sparkSession)
+    """Make this package importable in the Python workers that serve ``df``, and bound what they receive at once."""
+    spark = df.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
