@@ -17,6 +17,8 @@ RADIUS = 6
 BLOCKS = 8
 # Distinct words that vote at once, about 1 KB each.
 VOTING_TERMS = 1 << 14
+# Query fingerprints whose tables (about 2 KB each) are broadcast; more are joined by shuffling both sides.
+BROADCAST_QUERIES = 20_000
 
 _MARKS = "fingerprints of all columns"
 
@@ -102,6 +104,8 @@ def near_counts(documents: DataFrame, queries: DataFrame, radius: int = RADIUS)
     entries = documents.groupBy("fingerprint").agg(F.count("*").alias("copies"))
     asked = queries.select(F.col("fingerprint").alias("query")).distinct()
     left, right = _tables(asked, "query").alias("q"), _tables(entries, "fingerprint").alias("e")
+    if asked.count() <= BROADCAST_QUERIES:
+        left = F.broadcast(left)
     met = left.join(right, (F.col("q.bucket") == F.col("e.bucket")) & (distance("query", "fingerprint") <= radius))
     # The first two equal blocks name the one table that reports the pair.
     equal = F.expr(
