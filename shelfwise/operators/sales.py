@@ -60,6 +60,25 @@ def duplicate_sales_report(pos_lines: DataFrame) -> DataFrame:
     )
 
 
+def trailing_means(daily: DataFrame, rows: int) -> DataFrame:
+    """Mean quantity of each series' last ``rows`` daily rows: ``store_id, sku_id, mean``.
+
+    Days with a null quantity take a place but do not count; a series without a
+    quantity among these rows, or without an id, is left out. Means are at least
+    0 and rounded half up to three decimals, in exact decimal arithmetic.
+    """
+    latest = Window.partitionBy(*SERIES).orderBy(F.desc("d"))
+    named = daily.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("d").isNotNull())
+    recent = named.withColumn("_place", F.row_number().over(latest)).where(F.col("_place") <= rows)
+    mean = F.sum("qty") / F.count("qty").cast("decimal(10,0)")
+    return (
+        recent.groupBy(*SERIES)
+        .agg(F.when(F.count("qty") > 0, mean).alias("mean"))
+        .where("mean is not null")
+        .select(*SERIES, F.round(F.greatest(F.col("mean"), F.lit(0).cast("decimal(1,0)")), 3).alias("mean"))
+    )
+
+
 def carried_series(inventory: DataFrame) -> DataFrame:
     """Distinct (store, SKU) pairs that have stock snapshots."""
     return inventory.select(*SERIES).distinct()
