@@ -1,7 +1,7 @@
 """Incremental refresh of stored derived tables.
 
 Daily sales are additive, so new lines are summed on their own and merged into
-the stored table by key: only rows landed after the recorded cutoff are read,
+the stored table by key: only rows landed since the last refresh are read,
 untouched keys are carried over unchanged, and the result equals a full rebuild.
 Demand features depend on a series' whole history (a late day shifts the lags
 of every later row), so every series with a new line is recomputed in full and
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.columns import SERIES, SERIES_DAY
 from shelfwise.operators import features, sales, stock
+from shelfwise.sources.landing import take_new, taken_up_to
 from shelfwise.sources.versioned import VersionedTable
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -102,30 +103,26 @@ def bootstrap_daily_sales(table: VersionedTable, pos_lines: DataFrame, cutoff: s
     """First build of a stored daily sales table (by month) from the lines landed up to ``cutoff``."""
     landed = pos_lines.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
     daily = sales.daily_sales(landed).withColumn(MONTH_PART, _month_part())
-    return table.publish_parts(daily, MONTH_PART, None, meta={"cutoff": cutoff})
+    taken = taken_up_to(pos_lines, "loaded_at", cutoff, f"{table.base}/landed")
+    return table.publish_parts(daily, MONTH_PART, None, meta=taken)
 
 
 def refresh_daily_sales(table: VersionedTable, pos_lines: DataFrame, up_to: str | None = None) -> DataFrame:
-    """Bring a stored daily sales table up to date from the lines landed since its cutoff.
+    """Bring a stored daily sales table up to date from the lines landed since its last refresh.
 
-    Only lines with ``cutoff < loaded_at <= up_to`` are read (the filter reaches
-    the Parquet scan); ``up_to`` defaults to the newest landing time. Rerunning
-    with the same ``up_to`` publishes nothing and returns the same table.
+    Only lines from the last landing second on are read (the filter reaches the
+    Parquet scan), and each is counted once, also when it landed in that second
+    after it was read. ``up_to`` leaves later lines for the next run. A run
+    without new lines publishes nothing and returns the same table.
     """
     found = table.latest()
     if found is None:
         raise FileNotFoundError(f"no stored daily sales under {table.base}; bootstrap it first")
     version, meta = found
-    since = F.lit(meta.get("cutoff") or _EPOCH).cast("timestamp_ntz")
-    fresh = pos_lines.where(F.col("loaded_at") > since)
-    landed = fresh if up_to is None else fresh.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp_ntz"))
-    newest = landed.agg(F.max("loaded_at")).first()[0]
-    if newest is None:
+    landed, taken = take_new(pos_lines, "loaded_at", f"{table.base}/landed", meta, up_to)
+    if taken == {k: meta[k] for k in taken}:
         return table.read(version, schema=DAILY_SCHEMA)
-    # The cutoff is what was read, never a later up_to, which would skip lines still to land before it.
-    up_to = newest.strftime("%Y-%m-%d %H:%M:%S.%f")
-    landed = fresh.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp_ntz"))
-    new = add_to_daily(table, sales.daily_sales(landed), meta={"cutoff": up_to, "previous": version})
+    new = add_to_daily(table, sales.daily_sales(landed), meta={**taken, "previous": version})
     return table.read(new, schema=DAILY_SCHEMA)
 
 
@@ -201,7 +198,7 @@ def incremental_demand_features_run(
     daily_now = refresh_daily_sales(daily_table, pos_lines, up_to)
     cutoff = daily_table.latest()[1].get("cutoff")
     counted = F.col("loaded_at").between(since, F.lit(cutoff or _EPOCH).cast("timestamp_ntz"))
-    touched = touched_series(pos_lines.where(counted & (F.col("loaded_at") > since)))
+    touched = touched_series(pos_lines.where(counted))
     previous = feature_table.read()
     position = stock.inventory_position(inventory, promos, calendar)
     refreshed = refresh_demand_features(previous, daily_now, calendar, position, touched)

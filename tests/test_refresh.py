@@ -94,3 +94,25 @@ def test_a_version_without_rows_reads_as_an_empty_table(spark, small, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "daily"))
     refresh.bootstrap_daily_sales(table, read_table(spark, small, "pos_lines"), "1999-01-01 00:00:00")
     assert table.read(schema=refresh.DAILY_SCHEMA).count() == 0
+
+
+def test_lines_landing_in_the_last_second_count_once(spark, tmp_path):
+    columns = "txn_ts string, store_id string, sku_id string, qty string, revenue string, loaded_at string"
+    # Lines are made up for the test; the repeated ones are separate sales.
+    batches = [
+        [("2025-01-01 09:00:00", "A", "x", "1", "2", "2025-01-01 10:00:00")],
+        [("2025-01-01 09:00:00", "A", "x", "1", "2", "2025-01-01 10:00:00"), ("2025-01-01 09:00:00", "A", "x", "4", None, "2025-01-01 10:00:00")],
+        [("2025-01-01 09:00:00", "A", "x", "8", "2", "2025-01-01 10:00:01"), ("2025-01-02 09:00:00", "A", None, None, "2", "2025-01-01 10:00:01")],
+        [("2025-01-02 09:00:00", "A", None, None, "2", "2025-01-01 10:00:01")],
+        [],
+    ]
+    table, lines = VersionedTable(spark, str(tmp_path / "daily")), []
+    for n, batch in enumerate(batches):
+        lines += batch
+        now = spark.createDataFrame(lines, columns).selectExpr(
+            "cast(txn_ts as timestamp_ntz) txn_ts", "store_id", "sku_id", "cast(qty as decimal(12,3)) qty",
+            "cast(revenue as decimal(12,2)) revenue", "cast(loaded_at as timestamp_ntz) loaded_at")
+        if n == 0:
+            refresh.bootstrap_daily_sales(table, now, "2025-01-01 10:00:00")
+        assert _rows(refresh.refresh_daily_sales(table, now)) == _rows(sales.daily_sales(now))
+    assert table.log().count() == 4
