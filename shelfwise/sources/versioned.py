@@ -153,11 +153,9 @@ class VersionedTable:
             return version
         parts = dict(self.meta(previous).get("parts", {})) if previous else {}
         df.write.mode("overwrite").partitionBy(key).parquet(self.data_path(version))
-        if touched is None:
-            written = self.spark.read.schema(df.schema).parquet(self.data_path(version)).select(key).distinct().collect()
-            touched = [str(r[0]) for r in written]
-        for value in touched:
-            parts[value] = version
+        written = {str(r[0]) for r in self.spark.read.schema(df.schema).parquet(self.data_path(version)).select(key).distinct().collect()}
+        # A touched part without rows any more is gone.
+        parts = {value: v for value, v in parts.items() if value not in (touched or [])} | dict.fromkeys(sorted(written), version)
         entry_meta = {**(meta or {}), "parts": parts, "part_key": key}
         entry = [(version, int(time.time() * 1000), json.dumps(entry_meta, sort_keys=True))]
         self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
