@@ -17,7 +17,8 @@ from shelfwise.llm.tables import corpus_table, workers_ready
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<kind:string,start:int,end:int,exact:boolean>>"
-# Longest span the model considers, in atoms: it bounds the work per character.
+# Longest span the model considers at any place, in atoms: it bounds the work per character.
+# Right after a cue word it also considers the whole unbroken run, however long.
 MAX_ATOMS = 12
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -73,6 +74,8 @@ _CUES = re.compile(rf"(?i){_CUE}\W{{0,4}}\Z")
 # A cue word and a sign that gives it a value.
 _ASSIGNS = re.compile(rf"(?i){_CUE}[\"']?\s?[=:]\W{{0,2}}\Z")
 _CLOSED = re.compile(r"[.,;!?]?(?:[\s\"'<]|\Z)")
+# What keys, web tokens and encoded bytes are written in.
+_RUN = re.compile(r"[\w.~+/=-]+")
 _CHANGES = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 
 
@@ -109,6 +112,7 @@ def span_features(text: str, start: int, end: int) -> list[float]:
         solid,
         solid and changes >= 2,
         solid and changes >= 4,
+        cued and len(s) >= 16 and not solid and bool(_RUN.fullmatch(s)),
         solid and s.isupper() and letters > 0 and digits > 0,
         cued,
         start > 0 and text[start - 1].isalnum(),
@@ -126,7 +130,11 @@ def span_features(text: str, start: int, end: int) -> list[float]:
 
 
 class _Lattice:
-    """All candidate spans of a short text: those of at most ``MAX_ATOMS`` atoms that hold a digit or ``@`` or follow a cue word."""
+    """All candidate spans of a short text.
+
+    These are the spans of at most ``MAX_ATOMS`` atoms that hold a digit or ``@`` or follow a cue word, and
+    the longer unbroken runs after a cue word.
+    """
 
     def __init__(self, text: str):
         self.edges = [m.start() for m in _ATOM.finditer(text)] + [len(text)]
@@ -140,6 +148,13 @@ class _Lattice:
             for i in range(max(0, j - MAX_ATOMS), j)
             if not blank[i] and (cued[i] or any(marked[i:j]))
         ]
+        at = {edge: i for i, edge in enumerate(self.edges)}
+        for i in np.flatnonzero(cued).tolist():
+            if run := _RUN.match(text, self.edges[i]):
+                # A full stop at its end belongs to the sentence.
+                j = at[self.edges[i] + len(run.group().rstrip("."))]
+                if j - i > MAX_ATOMS:
+                    self.spans.append((i, j))
         self.features = np.array([span_features(text, self.edges[i], self.edges[j]) for i, j in self.spans], dtype=float)
 
     def best(self, weights: np.ndarray) -> list[tuple[int, int, int]]:
@@ -214,8 +229,8 @@ def _example(rng: random.Random) -> tuple[str, dict[tuple[int, int], int]]:
 
     number = some(digits, 15, 15)
     card = next(number + d for d in digits if _luhn(number + d))
-    # Beyond the kinds: ordinary words after a cue word, and secrets without any digit.
-    kind = rng.randrange(-4, len(KINDS) + 1)
+    # Beyond the kinds: ordinary words after a cue word, secrets without any digit, and those of several parts.
+    kind = rng.randrange(-4, len(KINDS) + 2)
     before = ""
     if kind == 0:
         value = f"{word()}{rng.choice(['.', '', '_'])}{some(digits, 0, 2)}@{word()}{some(digits, 0, 1)}.{rng.choice(['com', 'org', 'example.net'])}"
@@ -241,6 +256,16 @@ def _example(rng: random.Random) -> tuple[str, dict[tuple[int, int], int]]:
         # A plain word is a secret only where a sign assigns it.
         signs = ["password=", "password: ", 'token = "', "api_key=", "secret: ", "pwd: ", 'passwd": "', "passphrase = "]
         before = rng.choice(signs + ["key ", "token ", "Bearer "] * (value.isalpha() and len(value) >= 16))
+    elif kind == 6:
+        kind = 4
+        every = letters + letters.upper() + digits
+        value = rng.choice([
+            ".".join(some(every + "_-", 12, 40) for _ in range(3)),
+            "/".join(some(every, 4, 14) for _ in range(rng.randint(2, 5))) + rng.choice(["", "=", "=="]),
+            "+".join(some(every, 4, 14) for _ in range(rng.randint(2, 5))),
+            rng.choice("-._").join(some(letters, 1, 6) for _ in range(rng.randint(4, 12))),
+        ])
+        before = rng.choice(["password=", "password: ", 'token = "', "api_key=", "secret: "] + ["Bearer "] * (len(value) >= 30))
     elif kind == -4:
         before = rng.choice(["key ", "keys ", "secret ", "token ", "tokens, ", "password ", "passwords. ", "pass ", "credentials ", "monkey "])
         value = word()
@@ -306,16 +331,22 @@ def find_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int, bool
     """
     exact = exact_spans(text)
     found = [(*span, True) for span in exact]
+    done = taken = 0
     for low, high in _regions(text):
+        if high < done:  # within a run that an earlier stretch went through
+            continue
         start, end = max(0, low - _AROUND), min(len(text), high + _AROUND)
-        while start and text[start].isalnum() and text[start - 1].isalnum() and low - start < 256:
+        # Whole runs are judged, however long; what an earlier stretch covered is not gone through again.
+        while start > done and text[start].isalnum() and text[start - 1].isalnum():
             start -= 1
-        while end < len(text) and text[end - 1].isalnum() and text[end].isalnum() and end - high < 256:
-            end += 1
+        if end < len(text) and _RUN.match(text[end - 1]) and (run := _RUN.match(text, end)):
+            end = run.end()
         for a, kind, b in _Lattice(text[start:end]).best(weights):
             a, b = a + start, b + start
-            if kind == 4 and not any(x < b and a < y for x, _, y in exact):
+            if kind == 4 and a >= taken and not any(x < b and a < y for x, _, y in exact):
                 found.append((a, kind, b, False))
+                taken = b
+        done = end
     return sorted(found)
 
 
