@@ -152,8 +152,8 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([scorer(t) for t in texts], columns=["lang_pred", "score"])
 
-    kept = documents.drop("lang_pred", "score").withColumn("_language", predict("text"))
-    return kept.select(*[c for c in kept.columns if c != "_language"], "_language.lang_pred", "_language.score")
+    kept = documents.drop("lang_pred", "score")
+    return kept.select(F.struct(*kept.columns).alias("row"), predict("text").alias("found")).select("row.*", "found.lang_pred", "found.score")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

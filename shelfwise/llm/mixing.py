@@ -76,7 +76,9 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None) -
     its own, weighed under the name ``''``. Existing columns of the two names are replaced;
     no rows give no rows.
     """
-    rows = documents.drop("mix_slot", "mix_order")
+    kept = documents.drop("mix_slot", "mix_order")
+    # The row travels as one column, so its own names never meet those used here.
+    rows = kept.select("source", "doc_id", F.struct(*kept.columns).alias("row"))
     sizes = cut(rows.groupBy("source").agg(F.count("*").alias("documents")))
     plan = cut(schedule(_shares(sizes, weights)))
     # Number each source's documents: first within parts of bounded size, then with the parts' offsets.
@@ -103,7 +105,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None) -
     )
     slot = F.floor(F.col("_block") / F.col("_share")) * F.col("period") + F.col("slot")
     return placed.withColumn("mix_slot", slot).select(
-        *rows.columns, "mix_slot", (F.col("mix_slot") * BLOCK_DOCUMENTS + F.pmod("_at", F.lit(BLOCK_DOCUMENTS))).alias("mix_order")
+        "row.*", "mix_slot", (F.col("mix_slot") * BLOCK_DOCUMENTS + F.pmod("_at", F.lit(BLOCK_DOCUMENTS))).alias("mix_order")
     )
 
 
