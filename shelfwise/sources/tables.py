@@ -59,6 +59,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("d", _DATE), ("store_id", _STR), ("sku_id", _STR), ("method", _STR), ("forecast", T.DecimalType(22, 3)),
         ("created_at", _TS),
     ),
+    "trial_stores": _schema(("trial_id", _STR), ("store_id", _STR), ("arm", _STR), ("started_on", _DATE)),
+    "trial_weeks": _schema(
+        ("trial_id", _STR), ("store_id", _STR), ("week_start", _DATE), ("due_lines", T.LongType()), ("otif_lines", T.LongType())
+    ),
 }
 
 BASE_TABLES = tuple(SCHEMAS)
