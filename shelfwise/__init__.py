@@ -16,4 +16,4 @@ Layout:
 * ``streaming`` Structured Streaming jobs that keep derived tables current
 """
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"

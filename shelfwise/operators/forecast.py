@@ -37,29 +37,32 @@ def baseline_scored_history(daily: DataFrame, calendar: DataFrame, lookback: int
     return scored.withColumn("residual", F.col("qty") - F.col("forecast"))
 
 
-def detect_anomalies(scored: DataFrame, window: int = 28, threshold: float = 3.0) -> DataFrame:
-    """Flag days whose residual is extreme against the series' previous residuals.
+def with_anomalies(scored: DataFrame, window: int = 28, threshold: float = 3.0) -> DataFrame:
+    """``scored`` with ``z``, ``is_anomaly`` and ``direction``: days whose residual is extreme for the series.
 
     z is the residual's distance from the mean of the up to ``window`` residuals
     before it, in sample standard deviations; null with fewer than two prior
-    residuals or zero spread.
+    residuals or zero spread. Rows without a residual form windows of their own,
+    so they take no place among the others and are never flagged.
     """
-    rows = scored.where(F.col("residual").isNotNull())
-    frame = _series_window().rowsBetween(-window, -1)
+    frame = Window.partitionBy(*SERIES, F.col("residual").isNull()).orderBy("d").rowsBetween(-window, -1)
     prior_n = F.count("residual").over(frame)
     prior_mean = F.avg("residual").over(frame)
     prior_sd = F.stddev_samp("residual").over(frame)
     z = F.when((prior_n >= 2) & (prior_sd > 0), (F.col("residual") - prior_mean) / prior_sd)
-    flagged = rows.select(*SERIES_DAY, "residual", z.alias("z"))
-    return flagged.select(
-        *SERIES_DAY,
-        "residual",
-        "z",
+    return scored.select("*", z.alias("z")).select(
+        "*",
         F.coalesce(F.abs("z") >= threshold, F.lit(False)).alias("is_anomaly"),
         F.when(F.col("z") >= threshold, F.lit("high")).when(F.col("z") <= -threshold, F.lit("low")).alias("direction"),
     )
 
 
+def detect_anomalies(scored: DataFrame, window: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Every day with a residual, flagged where it is extreme against the series' previous residuals."""
+    flagged = with_anomalies(scored.where(F.col("residual").isNotNull()), window, threshold)
+    return flagged.select(*SERIES_DAY, "residual", "z", "is_anomaly", "direction")
+
+
 def baseline_forecast_error(scored: DataFrame) -> DataFrame:
     """Per-series error of the trailing-mean baseline: n, MAE, bias and WAPE."""
     rows = scored.where(F.col("forecast").isNotNull() & F.col("qty").isNotNull())

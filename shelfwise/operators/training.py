@@ -64,6 +64,16 @@ def _fitter(params: dict, fail_series: frozenset):
     return fit_series
 
 
+# Series fitted by one task: about half a minute of work, so a lost task costs little.
+SERIES_PER_TASK = 64
+
+
+def fit_tasks(frame: DataFrame) -> int:
+    """Number of tasks for fitting the series of ``frame``: it follows their number, with a few for every core at least."""
+    series = frame.select(*SERIES).distinct().count()
+    return max(frame.sparkSession.sparkContext.defaultParallelism * 4, -(-series // SERIES_PER_TASK))
+
+
 def fit_per_series(
     spark: SparkSession,
     frame: DataFrame,
@@ -80,9 +90,7 @@ def fit_per_series(
     """
     ship_package(spark)
     params = {**DEFAULT_PARAMS, **(params or {})}
-    # Several small CPU-heavy tasks per core even out series of different lengths.
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism * 4, 1)
-    inputs = frame.select(*SERIES, "d", "y", *INPUTS).repartition(n_parts, *SERIES)
+    inputs = frame.select(*SERIES, "d", "y", *INPUTS).repartition(partitions or fit_tasks(frame), *SERIES)
     return inputs.groupBy(*SERIES).applyInPandas(_fitter(params, frozenset(fail_series)), FIT_SCHEMA)
 
 
@@ -138,13 +146,12 @@ def backtest_per_series(
     ship_package(spark)
     params = {**DEFAULT_PARAMS, **(params or {})}
     day = pd.Timestamp(cutoff).date()
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism * 4, 1)
     sides = frame.groupBy(*SERIES).agg(
         F.count(F.when(F.col("d") < F.lit(day), F.lit(1))).alias("_a"),
         F.count(F.when(F.col("d") >= F.lit(day), F.lit(1))).alias("_b"),
     ).where((F.col("_a") > 0) & (F.col("_b") > 0))
     kept = frame.join(sides.select(*SERIES), list(SERIES), "left_semi")
-    inputs = kept.select(*SERIES, "d", "y", *INPUTS).repartition(n_parts, *SERIES)
+    inputs = kept.select(*SERIES, "d", "y", *INPUTS).repartition(partitions or fit_tasks(kept), *SERIES)
     return inputs.groupBy(*SERIES).applyInPandas(_backtester(params, day, baseline_input), BACKTEST_SCHEMA)
 
 

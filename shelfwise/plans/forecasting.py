@@ -273,15 +273,9 @@ select l.*, c.on_hand from l join c using (store_id, sku_id) where c.on_hand > 0
 def series_detail(spark: SparkSession, root: str) -> DataFrame:
     """Actual, baseline forecast, stock, open orders and anomaly flag per series-day."""
     t = tables(spark, root)
-    scored = _scored(t)
-    flags = forecast.detect_anomalies(scored).select(*SERIES_DAY, "is_anomaly")
-    return (
-        scored.join(stock.day_snapshot(t.inventory), list(SERIES_DAY), "left")
-        .join(flags, list(SERIES_DAY), "left")
-        .select(
-            *SERIES_DAY, "qty", "forecast", "on_hand", "on_order",
-            F.coalesce("is_anomaly", F.lit(False)).alias("is_anomaly"),
-        )
+    scored = forecast.with_anomalies(_scored(t))
+    return scored.join(stock.day_snapshot(t.inventory), list(SERIES_DAY), "left").select(
+        *SERIES_DAY, "qty", "forecast", "on_hand", "on_order", "is_anomaly"
     )
 
 

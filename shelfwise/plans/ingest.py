@@ -17,19 +17,7 @@ from shelfwise.sources.batches import CommittedBatches
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.versioned import new_version, workspace
 
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("txn_ts", T.TimestampNTZType()),
-        T.StructField("store_id", T.StringType()),
-        T.StructField("sku_id", T.StringType()),
-        T.StructField("qty", T.DecimalType(12, 3)),
-        T.StructField("revenue", T.DecimalType(12, 2)),
-    ]
-)
+FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
 
 def ingest_store(spark: SparkSession, root: str) -> CommittedBatches:
@@ -38,28 +26,32 @@ def ingest_store(spark: SparkSession, root: str) -> CommittedBatches:
 
 def ingest_new_files(spark: SparkSession, feed_lines: DataFrame, store: CommittedBatches, batch: str | None = None) -> bool:
     """Classify the lines of files not yet committed in ``store`` and commit them as one batch."""
-    done = store.read("lines", LINES_SCHEMA).select("source_file").distinct()
-    fresh = feed_lines.join(done, "source_file", "left_anti")
-    classified = feed.classify_lines(fresh).select(*LINES_SCHEMA.fieldNames())
-    return store.write(batch or new_version(), {"lines": classified})
+    fresh = feed_lines.join(store.read("files", FILES_SCHEMA), "source_file", "left_anti")
+    return feed.commit_lines(store, batch or new_version(), fresh)
 
 
-def committed_lines(store: CommittedBatches) -> DataFrame:
-    return store.read("lines", LINES_SCHEMA)
+def typed_sales(store: CommittedBatches) -> DataFrame:
+    """The good lines of all committed batches."""
+    return store.read("sales", feed.GOOD_SCHEMA).drop("batch")
+
+
+def quarantine(store: CommittedBatches) -> DataFrame:
+    """The rejected lines of all committed batches."""
+    return store.read("quarantine", feed.REJECT_SCHEMA).drop("batch")
 
 
 def ingest_sales_feed(spark: SparkSession, root: str) -> DataFrame:
     """Ingest new sales files and return the typed sales table (good lines of every file)."""
     store = ingest_store(spark, root)
     ingest_new_files(spark, read_table(spark, root, "sales_feed"), store)
-    return feed.good_lines(committed_lines(store))
+    return typed_sales(store)
 
 
 def sales_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Ingest new sales files and return the quarantine of lines that failed parsing or typing."""
     store = ingest_store(spark, root)
     ingest_new_files(spark, read_table(spark, root, "sales_feed"), store)
-    return feed.rejected_lines(committed_lines(store))
+    return quarantine(store)
 
 
 def duplicate_feed_files(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import budget, delivery, pricing, reconcile, replay, risk, sales, season, spells, trials
-from shelfwise.plans.common import ACTIVITY_END, ACTIVITY_START, tables
+from shelfwise.plans.common import ACTIVITY_END, ACTIVITY_START, tables, write_table
 from shelfwise.plans.forecasting import DAYS_OF_COVER_SQL
 
 # The run before the last four weeks can be scored in full; the other looks ahead.
@@ -75,9 +75,13 @@ def budgeted_reorders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconciled_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Next-day forecasts of series, stores and regions that add up."""
+    """Next-day forecasts of series, stores and regions that add up.
+
+    The base forecasts are stored first, since every level reads them.
+    """
     t = tables(spark, root)
-    return reconcile.reconciled_forecasts(reconcile.base_forecasts(t.forecasts, sales.daily_sales(t.pos_lines)), t.stores)
+    series = write_table(spark, root, "base_forecasts", reconcile.base_forecasts(t.forecasts, sales.daily_sales(t.pos_lines)))
+    return reconcile.reconciled_forecasts(series, t.stores)
 
 
 def adjusted_trial_comparison(spark: SparkSession, root: str) -> DataFrame:

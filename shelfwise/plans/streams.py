@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.ingest import LINES_SCHEMA
+from shelfwise.plans.ingest import quarantine, typed_sales
 from shelfwise.sources import feed
 from shelfwise.sources.batches import CommittedBatches
 from shelfwise.sources.tables import read_table
@@ -104,10 +104,10 @@ def stream_sales_feed_ingest(spark: SparkSession, root: str, trigger: dict = job
     base, checkpoint = _base(spark, root, "sales_feed")
     store = feed_stream_store(spark, root)
     jobs.stream_sales_feed(spark, jobs.table_stream(spark, root, "sales_feed"), store, checkpoint, trigger)
-    return feed.good_lines(store.read("lines", LINES_SCHEMA))
+    return typed_sales(store)
 
 
 def stream_sales_feed_rejects(spark: SparkSession, root: str, trigger: dict = jobs.DRAIN) -> DataFrame:
     """The quarantine written by the streaming feed ingestion, after draining newly landed files."""
     stream_sales_feed_ingest(spark, root, trigger)
-    return feed.rejected_lines(feed_stream_store(spark, root).read("lines", LINES_SCHEMA))
+    return quarantine(feed_stream_store(spark, root))

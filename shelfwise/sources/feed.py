@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.session import ship_package
+from shelfwise.sources.batches import CommittedBatches
 
 FIELDS = ("txn_ts", "store_id", "sku_id", "qty", "revenue")
 HEADER = ",".join(FIELDS)
@@ -134,24 +135,15 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     is_csv = F.col("source_file").endswith(".csv")
     is_json = F.col("source_file").endswith(".jsonl") & ~is_csv
 
-    csv = marked.where(is_csv).withColumn("_parts", F.split("payload", ",", -1))
-    csv_fields = csv.select(
-        "source_file", "line_no", "payload", "_ignored",
-        *[
-            F.when(F.size("_parts") == 5, strip_blanks(F.col("_parts")[i])).alias(f"f_{name}")
-            for i, name in enumerate(FIELDS)
-        ],
+    # Read once: only the lines of JSON files are handed to the JSON parser.
+    split = marked.withColumn("_parts", F.when(is_csv, F.split("payload", ",", -1))).withColumn(
+        "_json", json_fields(F.when(is_json, F.col("payload")))
     )
-    js = marked.where(is_json).withColumn("_j", json_fields(F.col("payload")))
-    json_fields_df = js.select(
-        "source_file", "line_no", "payload", "_ignored",
-        *[strip_blanks(F.col(f"_j.{n}")).alias(f"f_{n}") for n in FIELDS],
-    )
-    other = marked.where(~is_csv & ~is_json).select(
-        "source_file", "line_no", "payload", "_ignored",
-        *[F.lit(None).cast("string").alias(f"f_{n}") for n in FIELDS],
-    )
-    return _typed(csv_fields.unionByName(json_fields_df).unionByName(other))
+    fields = [
+        strip_blanks(F.when(F.size("_parts") == len(FIELDS), F.col("_parts")[i]).when(is_json, F.col(f"_json.{name}"))).alias(f"f_{name}")
+        for i, name in enumerate(FIELDS)
+    ]
+    return _typed(split.select("source_file", "line_no", "payload", "_ignored", *fields))
 
 
 def good_lines(classified: DataFrame) -> DataFrame:
@@ -162,6 +154,20 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "rejected").select(*REJECT_SCHEMA.fieldNames())
 
 
+def commit_lines(store: CommittedBatches, batch: str, lines: DataFrame) -> bool:
+    """Classify ``lines`` in one pass and commit their good rows, their rejects and the files they came from.
+
+    They go to the tables ``sales``, ``quarantine`` and ``files`` of ``store``;
+    False when the batch was already committed.
+    """
+    classified = classify_lines(lines).persist()
+    try:
+        files = classified.select("source_file").distinct()
+        return store.write(batch, {"sales": good_lines(classified), "quarantine": rejected_lines(classified), "files": files})
+    finally:
+        classified.unpersist()
+
+
 def duplicate_files(feed: DataFrame) -> DataFrame:
     """Files delivered more than once under different names.
 

@@ -327,7 +327,6 @@ def stream_sales_feed(
     ship_package(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify_lines(batch)
-        store.write(f"stream-{batch_id:012d}", {"lines": classified})
+        feed.commit_lines(store, f"stream-{batch_id:012d}", batch)
 
     return _finish(_start(feed_lines, checkpoint, trigger, handle), trigger)

@@ -118,7 +118,7 @@ def test_feed_stream_restart_processes_each_file_once(spark, small, tmp_path):
     _drop_file(feed_lines.where(~F.col("source_file").isin(files[:half])), f"{landing}/sales_feed_001.parquet")
     jobs.stream_sales_feed(spark, jobs.table_stream(spark, landing, "sales_feed"), store, checkpoint, jobs.DRAIN)
     jobs.stream_sales_feed(spark, jobs.table_stream(spark, landing, "sales_feed"), store, checkpoint, jobs.DRAIN)
-    good = store.read("lines", ingest.LINES_SCHEMA).where("status = 'good'").drop("batch", "payload", "status")
+    good = ingest.typed_sales(store)
     assert rows(good) == rows(ingest.ingest_sales_feed(spark, small), good.columns)
 
 
