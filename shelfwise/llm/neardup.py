@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -21,7 +21,8 @@ MIN_PERCENT = 85
 TREES = 12
 DEPTHS = (2, 3)
 # Documents compared exhaustively in one node. Larger nodes branch once more; what is still
-# larger is compared in tiles of this many documents, so nothing is left out.
+# larger is first held against some of its own members, and what they leave apart is compared
+# with the whole node in tiles of this many documents, so nothing is left out.
 NODE_SIZE = 512
 
 
@@ -77,9 +78,9 @@ def _signatures(size: int):
 
 
 def _shared_nodes(classes: DataFrame) -> DataFrame:
-    """The nodes in which each document meets others: ``doc_id``, ``nodes`` (array of text keys).
+    """The nodes in which each document meets others: ``doc_id, node, crowd`` (the node's size).
 
-    Of each tree a document takes the shallowest node that is small enough, or tiles of the deepest.
+    Of each tree a document takes the shallowest node that is small enough, or the deepest.
     Nodes are named after their members: where several trees bring the same documents
     together, they are compared once.
     """
@@ -88,24 +89,52 @@ def _shared_nodes(classes: DataFrame) -> DataFrame:
     crowds = reached.groupBy("node").agg(F.count("*").alias("crowd"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("crowd > 1")
     met = reached.join(crowds, "node").withColumn("level", F.col("at") % depths)
     fits = (F.col("crowd") <= NODE_SIZE) | (F.col("level") == depths - 1)
-    chosen = (
+    return (
         met.where(fits)
         .groupBy("doc_id", F.floor(F.col("at") / depths).alias("tree"))
         .agg(F.min(F.struct("level", "members", "crowd")).alias("n"))
         .select("doc_id", F.col("n.members").alias("node"), "n.crowd")
         .distinct()
     )
-    # Blocks of half a node: a tile of two blocks is as large as a node.
-    blocks = F.ceil(F.col("crowd") * 2 / NODE_SIZE).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    tiles = F.expr("transform(sequence(0, blocks - 1), j -> concat_ws(':', node, least(own, j), greatest(own, j)))")
-    return (
-        chosen.withColumn("blocks", F.when(F.col("crowd") <= NODE_SIZE, 1).otherwise(blocks))
-        .withColumn("own", own)
-        .select("doc_id", F.explode(tiles).alias("node"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("node").alias("nodes"))
+
+
+def _blocks(size: Column) -> Column:
+    """Blocks of half a node in ``size`` documents: a tile of two blocks is as large as a node."""
+    return F.ceil(size * 2 / NODE_SIZE).cast("int")
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def _first_tiles(nodes: DataFrame) -> DataFrame:
+    """``doc_id, node``: small nodes as they are; of crowded ones, every document meets those of the first block."""
+    blocks = F.when(F.col("crowd") <= NODE_SIZE, 1).otherwise(_blocks(F.col("crowd")))
+    tile = "if(own = 0, transform(sequence(0, blocks - 1), j -> concat_ws(':', node, j)), array(concat_ws(':', node, own)))"
+    return nodes.withColumn("blocks", blocks).withColumn("own", _block(F.col("blocks"))).select("doc_id", F.explode(F.expr(tile)).alias("node"))
+
+
+def _left_tiles(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, node``: tiles in which the documents that crowded nodes still leave apart meet all others there.
+
+    ``groups`` is the grouping so far. Links within the largest group of a node
+    would change nothing, so only the documents outside it are compared again.
+    """
+    crowded = nodes.where(F.col("crowd") > NODE_SIZE).join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    sizes = crowded.groupBy("node", "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("node").agg(F.max(F.struct("size", "group")).alias("top"), F.sum("size").alias("all"))
+    left = largest.select("node", F.col("top.group").alias("top"), (F.col("all") - F.col("top.size")).alias("left")).where("left > 0")
+    rows = (
+        crowded.join(left, "node")
+        .withColumn("rows", _blocks(F.col("left")))
+        .withColumn("blocks", _blocks(F.col("crowd")))
+        .withColumn("row", _block(F.col("rows")))
+        .withColumn("own", _block(F.col("blocks")))
     )
+    met = F.expr("transform(sequence(0, rows - 1), i -> concat_ws(':', node, 'left', i, own))")
+    again = F.expr("transform(sequence(0, blocks - 1), j -> concat_ws(':', node, 'left', row, j))")
+    tiles = F.when(F.col("group") == F.col("top"), met).otherwise(F.array_union(met, again))
+    return rows.select("doc_id", F.explode(tiles).alias("node"))
 
 
 def _sets_by_node(size: int):
@@ -221,7 +250,10 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     Equal sets first become one class, held by its smallest id. Each class
     then walks ``TREES`` random trees, choosing at every node the branch of its
     smallest shingle, so that similar classes meet in small nodes; there all
-    pairs are compared on their full sets. A null, empty or blank text has no
+    pairs are compared on their full sets. Near copies of one text crowd a node
+    however far it branches: they are linked through a few of them, and only
+    what stays apart is compared with all others, so the work grows with the
+    copies and not with their pairs. A null, empty or blank text has no
     shingles and stays alone, as does a row without ``doc_id`` (null
     component, kept). Rows repeated under one id are one document. Other
     columns are ignored; no rows give no rows.
@@ -237,10 +269,19 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
             "doc_id", "n_shingles", "class_id", F.when(F.col("doc_id") == F.col("class_id"), F.col("nodes")).alias("nodes")
         )
     )
-    nodes = _shared_nodes(member.where("nodes is not null").dropDuplicates(["doc_id"]))
-    sets = texts.join(nodes, "doc_id").mapInArrow(_sets_by_node(size), "node string, doc_id long, shingles binary")
-    links = sets.repartition("node").sortWithinPartitions("node").mapInArrow(_compare(percent), "a long, b long")
-    groups = connected_components(links).select(F.col("node").alias("class_id"), "component")
+    nodes = cut(_shared_nodes(member.where("nodes is not null").dropDuplicates(["doc_id"])))
+
+    def links(tiles: DataFrame) -> DataFrame:
+        met = tiles.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+        sets = texts.join(met, "doc_id").mapInArrow(_sets_by_node(size), "node string, doc_id long, shingles binary")
+        return sets.repartition("node").sortWithinPartitions("node").mapInArrow(_compare(percent), "a long, b long")
+
+    groups = connected_components(links(_first_tiles(nodes)))
+    left = cut(_left_tiles(nodes, groups.withColumnRenamed("node", "doc_id")))
+    if not left.isEmpty():
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(links(left).unionByName(known))
+    groups = groups.select(F.col("node").alias("class_id"), "component")
     found = F.coalesce("component", "class_id", "doc_id")
     return member.join(groups, "class_id", "left").select(
         "doc_id",
