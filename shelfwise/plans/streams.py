@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans.ingest import quarantine, typed_sales
-from shelfwise.sources import feed
 from shelfwise.sources.batches import CommittedBatches
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.versioned import VersionedTable, workspace
