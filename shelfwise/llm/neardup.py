@@ -24,6 +24,9 @@ DEPTHS = (2, 3)
 # larger is first held against some of its own members, and what they leave apart is compared
 # with the whole node in tiles of this many documents, so nothing is left out.
 NODE_SIZE = 512
+# Places of documents in tiles that are sent to every task (about 50 bytes each), so that the texts
+# of all documents need not be shuffled for a few of them. More places are joined by a shuffle.
+SENT_PLACES = 500_000
 
 
 def _document_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -271,16 +274,17 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     )
     nodes = cut(_shared_nodes(member.where("nodes is not null").dropDuplicates(["doc_id"])))
 
-    def links(tiles: DataFrame) -> DataFrame:
+    def links(tiles: DataFrame, few: bool = False) -> DataFrame:
         met = tiles.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+        met = F.broadcast(met) if few else met
         sets = texts.join(met, "doc_id").mapInArrow(_sets_by_node(size), "node string, doc_id long, shingles binary")
         return sets.repartition("node").sortWithinPartitions("node").mapInArrow(_compare(percent), "a long, b long")
 
     groups = connected_components(links(_first_tiles(nodes)))
     left = cut(_left_tiles(nodes, groups.withColumnRenamed("node", "doc_id")))
-    if not left.isEmpty():
+    if places := left.count():
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(links(left).unionByName(known))
+        groups = connected_components(links(left, places <= SENT_PLACES).unionByName(known))
     groups = groups.select(F.col("node").alias("class_id"), "component")
     found = F.coalesce("component", "class_id", "doc_id")
     return member.join(groups, "class_id", "left").select(
