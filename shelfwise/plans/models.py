@@ -172,8 +172,9 @@ def forecast_next_day(spark: SparkSession, root: str, as_of: str = ACTIVITY_END,
     """One-step-ahead demand for the day after ``as_of`` per series; later sales are not looked at.
 
     Inputs for the new day follow the feature table's row logic: lag 1 is the
-    latest feature row's quantity, lag 7 the seventh latest, and the trailing
-    mean is that of the latest seven rows (the current day is unknown). Weekday
+    latest feature row's quantity and lag 7 the seventh latest. The models learn
+    from a trailing mean over the day itself and the six rows before it; the day
+    is not known yet, so the mean of the latest seven rows stands in for it. Weekday
     and holiday come from the calendar, the promotion flag from promotions
     covering the day. Series with a stored model use it; the others fall back
     to the trailing mean. Forecasts are floored at 0.
@@ -189,8 +190,10 @@ def forecast_next_day(spark: SparkSession, root: str, as_of: str = ACTIVITY_END,
     last = recent.groupBy(*SERIES).agg(
         F.max(F.when(F.col("_rn") == 1, F.col("qty"))).cast("double").alias("x1"),
         F.max(F.when(F.col("_rn") == 7, F.col("qty"))).cast("double").alias("x2"),
-        F.avg(F.col("qty").cast("double")).alias("x3"),
-    )
+        F.avg(F.col("qty").cast("double")).alias("mean"),
+        F.sum(F.when(F.col("_rn") < lookback, F.col("qty").cast("double"))).alias("_sum"),
+        F.count_if(F.col("_rn") < lookback).alias("_days"),
+    ).withColumn("x3", (F.col("_sum") + F.col("mean")) / (F.col("_days") + 1))
     cal = F.broadcast(t.calendar.select("d", "dow", "is_holiday"))
     promo = stock.promo_days(t.promos, t.calendar).select(*SERIES, "d").distinct().withColumn("_promo", F.lit(True))
     rows = (
@@ -209,7 +212,7 @@ def forecast_next_day(spark: SparkSession, root: str, as_of: str = ACTIVITY_END,
     ]
     predicted = F.when(F.col("model").isNotNull(), training.predict_model(F.col("model"), *xs))
     has_model = F.col("model").isNotNull()
-    raw = F.when(has_model, predicted).otherwise(F.col("x3"))
+    raw = F.when(has_model, predicted).otherwise(F.col("mean"))
     return rows.select(
         "d", *SERIES,
         F.greatest(raw, F.lit(0.0)).alias("forecast"),

@@ -115,6 +115,28 @@ def test_training_run_counts_and_registry(spark, small):
     assert forecast.where(F.col("method") == "model").count() == summary.saved
 
 
+def test_models_are_served_the_mean_they_learned_from(spark, small, monkeypatch):
+    # Stand-in for the stored models: the forecast shows the trailing mean they are given.
+    monkeypatch.setattr(models.training, "predict_model", lambda model, *xs: xs[2])
+    served = {(r.store_id, r.sku_id): r for r in models.forecast_next_day(spark, small).collect()}
+    rows = {}
+    for r in models._features(models.tables(spark, small)).where("d <= '2025-06-30'").select("store_id", "sku_id", "d", "qty").distinct().collect():
+        rows.setdefault((r.store_id, r.sku_id), []).append((r.d, float(r.qty)))
+    repeated = models._features(models.tables(spark, small)).groupBy("store_id", "sku_id", "d").count().where("count > 1 and d > '2025-05-01'")
+    skip = {(r.store_id, r.sku_id) for r in repeated.collect()}
+    checked = 0
+    for key, row in served.items():
+        if key in skip:
+            continue
+        last = [q for _, q in sorted(rows[key])[-7:]]
+        mean = sum(last) / len(last)
+        six = last[-6:]
+        expected = (sum(six) + mean) / (len(six) + 1) if row.method == "model" else mean
+        assert abs(row.forecast - max(expected, 0.0)) < 1e-9
+        checked += row.method == "model"
+    assert checked
+
+
 def test_backtest_on_planted_series(spark):
     ship_package(spark)
     cols = "store_id string, sku_id string, d date, y double, x1 double, x2 double, x3 double, x4 double, x5 double, x6 double"
