@@ -42,17 +42,16 @@ DRAIN = {"availableNow": True}
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of base table ``name``'s Parquet files in ``folder``, with its declared schema.
+    """A stream of base table ``name``'s Parquet files in ``folder``, with its declared schema.
 
-    Files of the table are ``<name>.parquet`` and numbered drops
-    ``<name>_<digits>...parquet``; other tables whose names start alike (for
+    The table is ``<name>.parquet`` and numbered drops ``<name>_<digits>...parquet``,
+    each a file or a folder of part files; other tables whose names start alike (for
     example ``inventory_position`` next to ``inventory``) are not picked up.
     """
-    pattern = f"{{{name}.parquet,{name}_[0-9]*.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}_[0-9]*.parquet}}")
 
 
 def _batch_version(batch_id: int) -> str:

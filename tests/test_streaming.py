@@ -205,3 +205,24 @@ def test_stream_picks_only_its_own_table_files(spark, small, tmp_path):
     q = jobs.table_stream(spark, landing, "inventory").writeStream.format("memory").queryName("inv_files").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("inv_files").count() == inventory.count()
+
+
+@pytest.fixture(scope="module")
+def table_folders(spark, small, tmp_path_factory):
+    """The small tables, each stored as a folder of part files."""
+    folder = str(tmp_path_factory.mktemp("folders"))
+    for name in ("pos_lines", "inventory", "promos", "calendar", "shipments"):
+        read_table(spark, small, name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+FOLDER_JOBS = [
+    "stream_current_shipments",
+]
+
+
+@pytest.mark.parametrize("name", FOLDER_JOBS)
+def test_stream_reads_tables_stored_as_folders(spark, small, table_folders, name):
+    stream_job, batch_job = next(p for p in PAIRS if p[0].__name__ == name)
+    expected = batch_job(spark, small)
+    assert rows(stream_job(spark, table_folders), expected.columns) == rows(expected)
