@@ -218,6 +218,7 @@ def table_folders(spark, small, tmp_path_factory):
 
 FOLDER_JOBS = [
     "stream_current_shipments",
+    "stream_daily_sales",
 ]
 
 
