@@ -219,6 +219,7 @@ def table_folders(spark, small, tmp_path_factory):
 FOLDER_JOBS = [
     "stream_current_shipments",
     "stream_daily_sales",
+    "stream_demand_features",
 ]
 
 
