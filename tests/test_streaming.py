@@ -220,6 +220,7 @@ FOLDER_JOBS = [
     "stream_current_shipments",
     "stream_daily_sales",
     "stream_demand_features",
+    "stream_inventory_position",
 ]
 
 
