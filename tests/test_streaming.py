@@ -221,6 +221,7 @@ FOLDER_JOBS = [
     "stream_daily_sales",
     "stream_demand_features",
     "stream_inventory_position",
+    "stream_otif_lines",
 ]
 
 
