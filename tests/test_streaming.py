@@ -222,6 +222,7 @@ FOLDER_JOBS = [
     "stream_demand_features",
     "stream_inventory_position",
     "stream_otif_lines",
+    "stream_stockout_flags",
 ]
 
 
