@@ -3,8 +3,8 @@
 Squared-error boosting with second-order leaf weights and L2-regularised
 leaves (Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System", KDD
 2016), grown level by level on per-feature histograms with a cut point between
-any two neighbouring values. One series is small (hundreds of rows, six inputs), so a fit takes
-a fraction of a second; Spark supplies the parallelism across series. The fit
+any two neighbouring values. One series is small (hundreds of rows, six inputs), so many are
+fitted side by side in the same NumPy calls; Spark supplies the parallelism across groups of series. The fit
 has no randomness, so it is repeatable, and trees are plain arrays, so a model
 serialises to a few kilobytes without pickling code.
 """
@@ -23,88 +23,134 @@ def _cut_points(column: np.ndarray) -> np.ndarray:
     return (values[:-1] + values[1:]) / 2.0
 
 
-def fit(
-    X: np.ndarray,
-    y: np.ndarray,
+# Histogram bins of the series fitted together: enough to spread the cost of each NumPy call, few enough for the CPU's cache.
+BINS_TOGETHER = 4000
+
+
+def fit(X: np.ndarray, y: np.ndarray, **params) -> dict:
+    """Fit boosted trees to ``X`` (rows x features) and ``y``; see :func:`fit_many`."""
+    return fit_many([(X, y)], **params)[0]
+
+
+def fit_many(series: list[tuple[np.ndarray, np.ndarray]], **params) -> list[dict]:
+    """One model for each ``(X, y)``, the same as if it was fitted alone; returned as arrays.
+
+    A split sends ``x < threshold`` left. Node ``i`` has children ``2i+1`` and
+    ``2i+2``; a node whose feature is -1 is a leaf. Series with about as many
+    different values grow their trees side by side.
+    """
+    data = [(np.asarray(X, dtype=np.float64), np.asarray(y, dtype=np.float64)) for X, y in series]
+    cuts = [[_cut_points(column) for column in X.T] for X, _ in data]
+    widths = [sum(c.size + 1 for c in of_series) for of_series in cuts]
+    models: list = [None] * len(data)
+    together: list[int] = []
+    for i in sorted(range(len(data)), key=widths.__getitem__):
+        if together and (len(together) + 1) * widths[i] > BINS_TOGETHER:
+            _fit_together(data, cuts, together, models, **params)
+            together = []
+        together.append(i)
+    if together:
+        _fit_together(data, cuts, together, models, **params)
+    return models
+
+
+def _fit_together(
+    data: list,
+    cuts: list,
+    members: list[int],
+    models: list,
     n_trees: int = 200,
     max_depth: int = 6,
     learning_rate: float = 0.1,
     reg_lambda: float = 1.0,
     min_child_weight: float = 1.0,
-) -> dict:
-    """Fit boosted trees to ``X`` (rows x features) and ``y``; returns the model as arrays.
+) -> None:
+    """Fit the series numbered ``members`` level by level and put their models into ``models``.
 
-    A split sends ``x < threshold`` left. Node ``i`` has children ``2i+1`` and
-    ``2i+2``; a node whose feature is -1 is a leaf. Each feature's histogram
-    has its own width, packed side by side, so a flag costs two bins.
+    Each feature's histogram has its own width, packed side by side, so a flag
+    costs two bins. Column 0 of the running sums is zero.
     """
-    X = np.asarray(X, dtype=np.float64)
-    y = np.asarray(y, dtype=np.float64)
-    n, n_features = X.shape
-    cuts = [_cut_points(X[:, f]) for f in range(n_features)]
-    widths = np.array([c.size + 1 for c in cuts], dtype=np.int64)
-    starts = np.concatenate([[0], np.cumsum(widths)[:-1]]).astype(np.int64)
-    total = int(widths.sum())
-    packed = np.zeros((n, n_features), dtype=np.int64)
-    for f in range(n_features):
-        packed[:, f] = starts[f] + np.searchsorted(cuts[f], X[:, f], side="right")
-    # Candidate split positions: the last bin of a left side, never a feature's last bin.
-    cand = np.concatenate([starts[f] + np.arange(cuts[f].size) for f in range(n_features)]).astype(np.int64) if total else np.zeros(0, dtype=np.int64)
-    cand_feature = np.concatenate([np.full(cuts[f].size, f) for f in range(n_features)]).astype(np.int64) if total else np.zeros(0, dtype=np.int64)
-    cand_threshold = np.concatenate([cuts[f] for f in range(n_features)]) if total else np.zeros(0)
-    cand_start = starts[cand_feature]
+    count = len(members)
+    width = max(sum(c.size + 1 for c in cuts[i]) for i in members)
+    bin_feature = np.zeros((count, width), dtype=np.int64)
+    bin_threshold = np.zeros((count, width))
+    # Where the running sum stands before a bin's feature; bins past a series' last one thus have nothing on their left.
+    bin_start = np.zeros((count, width), dtype=np.int64)
+    packed_parts = []
+    for s, i in enumerate(members):
+        X, start, columns = data[i][0], 0, []
+        for f, c in enumerate(cuts[i]):
+            end = start + c.size + 1
+            bin_feature[s, start:end] = f
+            bin_threshold[s, start : end - 1] = c
+            bin_start[s, start:end] = start
+            columns.append(start + 1 + np.searchsorted(c, X[:, f], side="right"))
+            start = end
+        bin_start[s, start:] = start
+        packed_parts.append(np.stack(columns, axis=1))
+    packed = np.concatenate(packed_parts).astype(np.int64)
+    n_features = packed.shape[1]
+    sizes = [data[i][1].size for i in members]
+    of_series = np.repeat(np.arange(count), sizes)
+    y = np.concatenate([data[i][1] for i in members])
+    base = np.array([float(data[i][1].mean()) if data[i][1].size else 0.0 for i in members])
+    pred = base[of_series]
 
     max_nodes = 2 ** (max_depth + 1) - 1
-    feature = np.full((n_trees, max_nodes), -1, dtype=np.int32)
-    threshold = np.zeros((n_trees, max_nodes))
-    value = np.zeros((n_trees, max_nodes))
-    base = float(y.mean()) if n else 0.0
-    pred = np.full(n, base)
+    feature = np.full((count, n_trees, max_nodes), -1, dtype=np.int32)
+    threshold = np.zeros((count, n_trees, max_nodes))
+    value = np.zeros((count, n_trees, max_nodes))
 
     for t in range(n_trees):
         grad = pred - y
-        node = np.zeros(n, dtype=np.int64)
+        node = np.zeros(y.size, dtype=np.int64)
+        # The rows still moving down, the open node of each, and the series and number of each open node.
+        rows, slot = np.arange(y.size), of_series
+        owner, number = np.arange(count), np.zeros(count, dtype=np.int64)
         for depth in range(max_depth + 1):
-            first, count = 2**depth - 1, 2**depth
-            rows = np.nonzero(node >= first)[0]
-            if rows.size == 0:
-                break
-            local = node[rows] - first
             g = grad[rows]
-            g_node = np.bincount(local, weights=g, minlength=count)
-            h_node = np.bincount(local, minlength=count).astype(np.float64)
-            value[t, first : first + count] = -g_node / (h_node + reg_lambda) * learning_rate
-            if depth == max_depth or cand.size == 0:
+            g_tot = np.bincount(slot, weights=g, minlength=owner.size)
+            h_tot = np.bincount(slot, minlength=owner.size).astype(np.float64)
+            value[owner, t, number] = -g_tot / (h_tot + reg_lambda) * learning_rate
+            large = h_tot >= 2 * min_child_weight
+            if depth == max_depth or not large.any():
                 break
-            key = (local[:, None] * total + packed[rows]).ravel()
-            g_cum = np.cumsum(np.bincount(key, weights=np.repeat(g, n_features), minlength=count * total).reshape(count, total), axis=1)
-            h_cum = np.cumsum(np.bincount(key, minlength=count * total).reshape(count, total), axis=1).astype(np.float64)
-            g_before = np.where(cand_start > 0, g_cum[:, np.maximum(cand_start - 1, 0)], 0.0)
-            h_before = np.where(cand_start > 0, h_cum[:, np.maximum(cand_start - 1, 0)], 0.0)
-            g_left = g_cum[:, cand] - g_before
-            h_left = h_cum[:, cand] - h_before
-            g_tot, h_tot = g_node[:, None], h_node[:, None]
-            g_right, h_right = g_tot - g_left, h_tot - h_left
-            gain = (
-                g_left**2 / (h_left + reg_lambda)
-                + g_right**2 / (h_right + reg_lambda)
-                - g_tot**2 / (h_tot + reg_lambda)
-            )
-            gain = np.where((h_left >= min_child_weight) & (h_right >= min_child_weight), gain, -np.inf)
+            if not large.all():
+                stay = large[slot]
+                rows, g, slot = rows[stay], g[stay], (np.cumsum(large) - 1)[slot[stay]]
+                owner, number, g_tot, h_tot = owner[large], number[large], g_tot[large], h_tot[large]
+            bins = packed[rows]
+            key = (slot[:, None] * (width + 1) + bins).ravel()
+            shape = (owner.size, width + 1)
+            g_cum = np.bincount(key, weights=np.repeat(g, n_features), minlength=shape[0] * shape[1]).reshape(shape).cumsum(axis=1)
+            h_cum = np.bincount(key, minlength=shape[0] * shape[1]).reshape(shape).cumsum(axis=1, dtype=np.float64)
+            before = bin_start[owner] + (np.arange(owner.size) * (width + 1))[:, None]
+            g_left = g_cum[:, 1:] - g_cum.take(before)
+            h_left = h_cum[:, 1:] - h_cum.take(before)
+            g_right, h_right = g_tot[:, None] - g_left, h_tot[:, None] - h_left
+            allowed = (h_left >= min_child_weight) & (h_right >= min_child_weight)
+            gain = np.square(g_left, out=g_left)
+            gain /= np.add(h_left, reg_lambda, out=h_left)
+            gain += np.square(g_right, out=g_right) / np.add(h_right, reg_lambda, out=h_right)
+            gain -= (g_tot**2 / (h_tot + reg_lambda))[:, None]
+            gain[~allowed] = -np.inf
             best = gain.argmax(axis=1)
-            split = gain[np.arange(count), best] > 1e-12
+            split = gain[np.arange(owner.size), best] > 1e-12
             if not split.any():
                 break
-            where = np.nonzero(split)[0]
-            feature[t, first + where] = cand_feature[best[where]]
-            threshold[t, first + where] = cand_threshold[best[where]]
-            moving = split[local]
-            r = rows[moving]
-            chosen = best[local[moving]]
-            goes_right = packed[r, cand_feature[chosen]] > cand[chosen]
-            node[r] = 2 * node[r] + 1 + goes_right
-        pred += value[t, node]
-    return {"base": np.array([base]), "feature": feature, "threshold": threshold, "value": value}
+            chosen = bin_feature[owner, best]
+            feature[owner[split], t, number[split]] = chosen[split]
+            threshold[owner[split], t, number[split]] = bin_threshold[owner, best][split]
+            moving = np.nonzero(split[slot])[0]
+            rows, slot = rows[moving], slot[moving]
+            right = bins[moving, chosen[slot]] > best[slot] + 1
+            node[rows] = 2 * node[rows] + 1 + right
+            slot = 2 * (np.cumsum(split) - 1)[slot] + right
+            owner = np.repeat(owner[split], 2)
+            number = (2 * number[split][:, None] + np.array([1, 2])).ravel()
+        pred += value[of_series, t, node]
+    for s, i in enumerate(members):
+        models[i] = {"base": base[s : s + 1], "feature": feature[s], "threshold": threshold[s], "value": value[s]}
 
 
 def predict(model: dict, X: np.ndarray) -> np.ndarray:

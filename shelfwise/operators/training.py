@@ -1,9 +1,9 @@
 """Per-series demand models on Spark: parallel training, registry upsert and inference.
 
-Training is one grouped-map job: the training matrix is hash-partitioned by
-series with an explicit partition count (so adaptive execution cannot fold the
-CPU-heavy groups onto a few cores), each series is fitted by a Python worker on
-its own rows, and the fitted models come back as binary columns. A failing
+Training is one job: the training matrix is hash-partitioned by series with an
+explicit partition count (so adaptive execution cannot fold the CPU-heavy fits
+onto a few cores), Python workers fit each series on its own rows, many side by
+side, and the fitted models come back as binary columns. A failing
 series is reported with its error and does not stop the others.
 """
 
@@ -45,21 +45,61 @@ def model_uri(store_id: Column, sku_id: Column, prefix: str = "models/demand/")
     return F.concat(F.lit(prefix), model_name(store_id, sku_id), F.lit(".pkl"))
 
 
+def _series_in_batches(batches):
+    """Lists of whole series, each sorted so that its fit does not depend on the order rows arrive in.
+
+    ``batches`` are rows sorted by series. A list holds the series that end in
+    one batch, so a task's memory does not grow with the number of its series.
+    """
+    held: list[pd.DataFrame] = []
+
+    def key(rows: pd.DataFrame, i: int) -> tuple:
+        return tuple(rows[c].iloc[i] for c in SERIES)
+
+    def split(rows: pd.DataFrame) -> list[pd.DataFrame]:
+        return [one.sort_values(["d", "y", *INPUTS], kind="mergesort") for _, one in rows.groupby(list(SERIES), sort=False, dropna=False)]
+
+    for rows in batches:
+        if rows.empty:
+            continue
+        held.append(rows)
+        if key(rows, -1) != key(held[0], 0):
+            whole = split(pd.concat(held, ignore_index=True))
+            held = [whole.pop()]
+            yield whole
+    if held:
+        yield split(pd.concat(held, ignore_index=True))
+
+
+def _fit_all(series: list[pd.DataFrame], params: dict) -> list:
+    """The model of each series, or the error that its fit ended with."""
+    data = [(rows[list(INPUTS)].to_numpy(dtype=np.float64), rows["y"].to_numpy(dtype=np.float64)) for rows in series]
+    try:
+        return boosting.fit_many(data, **params)
+    except Exception as exc:
+        # One series must not fail the others, so each is fitted alone.
+        return [exc] if len(series) == 1 else [_fit_all([rows], params)[0] for rows in series]
+
+
 def _fitter(params: dict, fail_series: frozenset):
-    def fit_series(rows: pd.DataFrame) -> pd.DataFrame:
-        store, sku = rows["store_id"].iloc[0], rows["sku_id"].iloc[0]
-        # Sort so the fit does not depend on the order rows arrive in.
-        rows = rows.sort_values(["d", "y", *INPUTS], kind="mergesort")
-        out = {"store_id": store, "sku_id": sku, "n": len(rows), "status": "saved", "error": None, "model": None}
-        try:
-            if (store, sku) in fail_series:
-                raise RuntimeError("fit refused for this series")
-            X = rows[list(INPUTS)].to_numpy(dtype=np.float64)
-            y = rows["y"].to_numpy(dtype=np.float64)
-            out["model"] = boosting.to_bytes(boosting.fit(X, y, **params))
-        except Exception as exc:
-            out.update(status="error", error=f"{type(exc).__name__}: {exc}", model=None)
-        return pd.DataFrame([out])
+    def fit_series(batches):
+        for series in _series_in_batches(batches):
+            names = [(rows["store_id"].iloc[0], rows["sku_id"].iloc[0]) for rows in series]
+            fitted = dict(zip(
+                [name for name in names if name not in fail_series],
+                _fit_all([rows for name, rows in zip(names, series) if name not in fail_series], params),
+            ))
+            out = []
+            for name, rows in zip(names, series):
+                model = fitted.get(name, RuntimeError("fit refused for this series"))
+                failed = isinstance(model, Exception)
+                out.append({
+                    "store_id": name[0], "sku_id": name[1], "n": len(rows),
+                    "status": "error" if failed else "saved",
+                    "error": f"{type(model).__name__}: {model}" if failed else None,
+                    "model": None if failed else boosting.to_bytes(model),
+                })
+            yield pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
 
     return fit_series
 
@@ -91,7 +131,7 @@ def fit_per_series(
     ship_package(spark)
     params = {**DEFAULT_PARAMS, **(params or {})}
     inputs = frame.select(*SERIES, "d", "y", *INPUTS).repartition(partitions or fit_tasks(frame), *SERIES)
-    return inputs.groupBy(*SERIES).applyInPandas(_fitter(params, frozenset(fail_series)), FIT_SCHEMA)
+    return inputs.sortWithinPartitions(*SERIES).mapInPandas(_fitter(params, frozenset(fail_series)), FIT_SCHEMA)
 
 
 BACKTEST_SCHEMA = T.StructType(
@@ -108,23 +148,26 @@ BACKTEST_SCHEMA = T.StructType(
 
 
 def _backtester(params: dict, cutoff, baseline_input: str):
-    def backtest_series(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["d", "y", *INPUTS], kind="mergesort")
-        train = rows[rows["d"] < cutoff]
-        test = rows[rows["d"] >= cutoff]
-        out = {
-            "store_id": rows["store_id"].iloc[0], "sku_id": rows["sku_id"].iloc[0],
-            "n_train": len(train), "n_test": len(test), "model_mae": None, "baseline_mae": None, "error": None,
-        }
-        try:
-            model = boosting.fit(train[list(INPUTS)].to_numpy(np.float64), train["y"].to_numpy(np.float64), **params)
-            y = test["y"].to_numpy(np.float64)
-            predicted = np.maximum(boosting.predict(model, test[list(INPUTS)].to_numpy(np.float64)), 0.0)
-            out["model_mae"] = float(np.mean(np.abs(predicted - y)))
-            out["baseline_mae"] = float(np.mean(np.abs(test[baseline_input].to_numpy(np.float64) - y)))
-        except Exception as exc:
-            out["error"] = f"{type(exc).__name__}: {exc}"
-        return pd.DataFrame([out])
+    def backtest_series(batches):
+        for series in _series_in_batches(batches):
+            out = []
+            for rows, model in zip(series, _fit_all([rows[rows["d"] < cutoff] for rows in series], params)):
+                test = rows[rows["d"] >= cutoff]
+                result = {
+                    "store_id": rows["store_id"].iloc[0], "sku_id": rows["sku_id"].iloc[0],
+                    "n_train": len(rows) - len(test), "n_test": len(test), "model_mae": None, "baseline_mae": None, "error": None,
+                }
+                try:
+                    if isinstance(model, Exception):
+                        raise model
+                    y = test["y"].to_numpy(np.float64)
+                    predicted = np.maximum(boosting.predict(model, test[list(INPUTS)].to_numpy(np.float64)), 0.0)
+                    result["model_mae"] = float(np.mean(np.abs(predicted - y)))
+                    result["baseline_mae"] = float(np.mean(np.abs(test[baseline_input].to_numpy(np.float64) - y)))
+                except Exception as exc:
+                    result["error"] = f"{type(exc).__name__}: {exc}"
+                out.append(result)
+            yield pd.DataFrame(out, columns=BACKTEST_SCHEMA.fieldNames())
 
     return backtest_series
 
@@ -152,7 +195,7 @@ def backtest_per_series(
     ).where((F.col("_a") > 0) & (F.col("_b") > 0))
     kept = frame.join(sides.select(*SERIES), list(SERIES), "left_semi")
     inputs = kept.select(*SERIES, "d", "y", *INPUTS).repartition(partitions or fit_tasks(kept), *SERIES)
-    return inputs.groupBy(*SERIES).applyInPandas(_backtester(params, day, baseline_input), BACKTEST_SCHEMA)
+    return inputs.sortWithinPartitions(*SERIES).mapInPandas(_backtester(params, day, baseline_input), BACKTEST_SCHEMA)
 
 
 def merge_models(previous: DataFrame | None, fitted: DataFrame, trained_at) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,20 @@ def test_backtest_on_planted_series(spark):
 def test_backtest_job_runs(spark, small):
     rows = models.model_backtest(spark, small).collect()
     assert rows and all(r.error is None and r.n_test > 0 and r.model_mae >= 0 for r in rows)
+
+
+def test_series_fitted_together_equal_those_fitted_alone():
+    # Made-up series of different lengths and numbers of different values.
+    rng = np.random.default_rng(5)
+    data = [(np.round(rng.normal(size=(n, 6)), digits), rng.normal(size=n)) for n, digits in ((90, 0), (1, 1), (200, 2), (40, 0))]
+    for (X, _), model in zip(data, boosting.fit_many(data, n_trees=20)):
+        alone = boosting.fit(*data[[d[0] is X for d in data].index(True)], n_trees=20)
+        assert all(np.array_equal(model[part], alone[part]) for part in alone)
+
+
+def test_series_longer_than_a_batch_stay_whole():
+    rows = [(name, "K1", *r[2:]) for name, days in (("S1", 50), ("S2", 7), ("S3", 1)) for r in _planted_series(days)]
+    frame = pd.DataFrame(rows, columns=["store_id", "sku_id", "d", "y", *training.INPUTS])
+    for size in (1, 20, 57, 100):
+        lists = training._series_in_batches(frame[i : i + size] for i in range(0, len(frame), size))
+        assert [(one["store_id"].iloc[0], len(one)) for series in lists for one in series] == [("S1", 50), ("S2", 7), ("S3", 1)]
