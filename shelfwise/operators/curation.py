@@ -21,7 +21,8 @@ def conform_ids(lines: DataFrame, masters: DataFrame, column: str) -> DataFrame:
 
     The same id is taken first, else the smallest that differs only in
     surrounding blanks and the case of A-Z. The spellings in use are few however
-    many lines there are, so they are matched on their own and then looked up.
+    many lines there are, so they are matched on their own and those with a master
+    are sent to the lines: shuffled by id, a busy store's lines would meet in one task.
     """
     known = masters.where(F.col(column).isNotNull()).select(column).distinct()
     alike = known.groupBy(_plain(column).alias("plain")).agg(F.min(column).alias("alike"))
@@ -33,8 +34,9 @@ def conform_ids(lines: DataFrame, masters: DataFrame, column: str) -> DataFrame:
         .withColumn("plain", _plain("spelling"))
         .join(alike, "plain", "left")
         .select("spelling", F.coalesce("same", "alike").alias("master"))
+        .where(F.col("master").isNotNull())
     )
-    found = lines.join(spellings, lines[column] == F.col("spelling"), "left")
+    found = lines.join(F.broadcast(spellings), lines[column] == F.col("spelling"), "left")
     return found.select(*[F.col("master").alias(c) if c == column else lines[c] for c in lines.columns])
 
 

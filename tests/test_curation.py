@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import curation
 from shelfwise.plans import curation as jobs
@@ -36,3 +37,19 @@ def test_ids_take_the_spelling_of_their_master(spark):
     lines = spark.createDataFrame([(i, s) for i, s in enumerate(cases)], "n int, sku_id string")
     got = {r.n: r.sku_id for r in curation.conform_ids(lines, masters, "sku_id").collect()}
     assert list(cases.values()) == [got[i] for i in range(len(cases))]
+
+
+def test_lines_of_a_busy_store_stay_spread(spark):
+    # Made-up lines of one store only.
+    lines = spark.range(0, 400, 1, 4).select(F.concat(F.lit(" s"), (F.col("id") % 1 + 1).cast("string")).alias("store_id"))
+    masters = spark.createDataFrame([("S1",), ("S2",)], "store_id string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = curation.conform_ids(lines, masters, "store_id").groupBy("store_id", F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [(r["store_id"], r["count"]) for r in found] == [("S1", 100)] * 4
