@@ -153,23 +153,31 @@ def _fit_together(
         models[i] = {"base": base[s : s + 1], "feature": feature[s], "threshold": threshold[s], "value": value[s]}
 
 
+# Places in trees (rows x trees) that a prediction walks at once: bounds its memory.
+PLACES_TOGETHER = 1 << 16
+
+
 def predict(model: dict, X: np.ndarray) -> np.ndarray:
-    """Predictions of a fitted model for the rows of ``X``."""
+    """Predictions of a fitted model for the rows of ``X``; each row walks all trees at once."""
     X = np.asarray(X, dtype=np.float64)
-    n = X.shape[0]
-    out = np.full(n, float(model["base"][0]))
-    rows = np.arange(n)
     feature, threshold, value = model["feature"], model["threshold"], model["value"]
-    for t in range(feature.shape[0]):
-        node = np.zeros(n, dtype=np.int64)
+    trees = np.arange(feature.shape[0])
+    step = max(1, PLACES_TOGETHER // max(1, trees.size))
+    out = np.empty(X.shape[0])
+    for low in range(0, X.shape[0], step):
+        part = X[low : low + step]
+        rows = np.arange(part.shape[0])[:, None]
+        node = np.zeros((part.shape[0], trees.size), dtype=np.int64)
         while True:
-            f = feature[t, node]
+            f = feature[trees, node]
             inner = f >= 0
             if not inner.any():
                 break
-            right = X[rows, np.where(inner, f, 0)] >= threshold[t, node]
+            right = part[rows, np.where(inner, f, 0)] >= threshold[trees, node]
             node = np.where(inner, 2 * node + 1 + right, node)
-        out += value[t, node]
+        # A running sum adds the trees in their order, so the result does not depend on how many rows are asked for.
+        steps = np.column_stack([np.full(part.shape[0], float(model["base"][0])), value[trees, node]])
+        out[low : low + step] = steps.cumsum(axis=1)[:, -1]
     return out
 
 

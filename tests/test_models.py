@@ -167,3 +167,32 @@ def test_series_longer_than_a_batch_stay_whole():
     for size in (1, 20, 57, 100):
         lists = training._series_in_batches(frame[i : i + size] for i in range(0, len(frame), size))
         assert [(one["store_id"].iloc[0], len(one)) for series in lists for one in series] == [("S1", 50), ("S2", 7), ("S3", 1)]
+
+
+def test_prediction_walks_all_trees_at_once():
+    class Counted(np.ndarray):
+        reads = 0
+
+        def __getitem__(self, at):
+            Counted.reads += 1
+            return np.asarray(self)[at]
+
+    rng = np.random.default_rng(3)
+    X = rng.integers(0, 30, (400, 6)).astype(float)
+    model = boosting.fit(X, X[:, 0] + rng.normal(size=400), n_trees=50, max_depth=4)
+    # One tree after the other, one row at a time.
+    expected = []
+    for row in X:
+        total = float(model["base"][0])
+        for feature, threshold, value in zip(model["feature"], model["threshold"], model["value"]):
+            node = 0
+            while feature[node] >= 0:
+                node = 2 * node + 1 + (row[feature[node]] >= threshold[node])
+            total += value[node]
+        expected.append(total)
+    assert np.array_equal(boosting.predict(model, X), expected)
+    assert np.array_equal(boosting.predict(model, np.tile(X, (5, 1))), np.tile(expected, 5))
+    counted = {**model, "feature": model["feature"].view(Counted)}
+    assert boosting.predict(counted, X[:1])[0] == expected[0]
+    assert Counted.reads <= 5
+    assert boosting.predict(model, X[:0]).size == 0
