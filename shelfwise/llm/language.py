@@ -152,8 +152,10 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([scorer(t) for t in texts], columns=["lang_pred", "score"])
 
+    # A filter on the language would otherwise be moved below the prediction, which would then run twice for each text.
+    once = predict.asNondeterministic()
     kept = documents.drop("lang_pred", "score")
-    return kept.select(F.struct(*kept.columns).alias("row"), predict("text").alias("found")).select("row.*", "found.lang_pred", "found.score")
+    return kept.select(F.struct(*kept.columns).alias("row"), once("text").alias("found")).select("row.*", "found.lang_pred", "found.score")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,12 @@ def test_stages_keep_clean_documents_and_apply_their_decisions(spark):
     assert docs.where("doc_id = 3").first().text == "mail <email> please"
 
 
+def test_language_is_predicted_once_for_each_text(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", "a", 9)], "doc_id long, text string, lang string, source string, n_chars long")
+    plan = corpus_pipeline.keep_known_languages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_packing_follows_the_mix_whatever_order_rows_arrive_in(spark):
     docs = spark.range(800).selectExpr("id as doc_id", "'a b c' as text", "'en' as lang", "if(id % 4 = 0, 'a', 'b') as source", "5L as n_chars")
     place = {r.doc_id: r.mix_order for r in mix_sources(docs).collect()}
