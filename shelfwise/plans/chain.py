@@ -31,16 +31,25 @@ def _day(text: str, days: int = 0) -> str:
     return (dt.date.fromisoformat(text) + dt.timedelta(days=days)).isoformat()
 
 
-def trained_model(spark: SparkSession, root: str, before: str) -> PipelineModel:
+def _kept_inputs(spark: SparkSession, root: str, last: str, asked: DataFrame | None = None) -> DataFrame:
+    """Model inputs from the sales up to the day ``last``, written once for the fit, its proof and the forecasts.
+
+    An input row knows only what came before its day, so it is the same whatever later sales are read with it.
+    """
+    return publish_and_read(stored(spark, root, f"chain_inputs/{last}"), _inputs(tables(spark, root), _day(last, 1), asked))
+
+
+def trained_model(spark: SparkSession, root: str, before: str, inputs: DataFrame | None = None) -> PipelineModel:
     """The stored model of all sales dated before ``before``; it is fitted and stored first if there is none.
 
-    The training rows are written in a fixed order before the fit, which reads
+    ``inputs`` are model inputs worked out before; those from ``before`` on are not learned from. The training rows are written in a fixed order before the fit, which reads
     them once for each level of its trees.
     """
     models = stored(spark, root, f"chain_models/{before}")
     found = models.latest()
     if found is None:
-        rows = _inputs(tables(spark, root), before).where("qty is not null")
+        inputs = _inputs(tables(spark, root), before) if inputs is None else inputs
+        rows = inputs.where(F.col("qty").isNotNull() & (F.col("d") < F.lit(before).cast("date")))
         frame = stored(spark, root, f"chain_frame/{before}")
         ordered = rows.repartition(*SERIES).sortWithinPartitions(*SERIES, "d")
         kept = publish_and_read(frame, ordered)
@@ -52,16 +61,16 @@ def trained_model(spark: SparkSession, root: str, before: str) -> PipelineModel:
     return PipelineModel.load(found[1]["path"])
 
 
-def held_out_forecasts(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
-    """One-day-ahead forecasts for all sales days from ``first`` to ``last``, by a model that knows no sales from ``first`` on."""
-    model = trained_model(spark, root, first)
-    rows = _inputs(tables(spark, root), _day(last, 1)).where(F.col("qty").isNotNull() & (F.col("d") >= F.lit(first).cast("date")))
-    return chain.chain_forecasts(model, rows)
+def held_out_forecasts(spark: SparkSession, root: str, first: str, inputs: DataFrame) -> DataFrame:
+    """One-day-ahead forecasts for all sales days in ``inputs`` from ``first`` on, by a model that knows no sales from ``first`` on."""
+    model = trained_model(spark, root, first, inputs)
+    return chain.chain_forecasts(model, inputs.where(F.col("qty").isNotNull() & (F.col("d") >= F.lit(first).cast("date"))))
 
 
 def chain_demand_model(spark: SparkSession, root: str) -> DataFrame:
     """Train one model for the whole chain and hold it against the trailing mean on the four weeks it has not seen."""
-    return held_out_forecasts(spark, root, FIRST_HELD_OUT, ACTIVITY_END).select("d", *SERIES, "qty", "baseline", "forecast")
+    inputs = _kept_inputs(spark, root, ACTIVITY_END)
+    return held_out_forecasts(spark, root, FIRST_HELD_OUT, inputs).select("d", *SERIES, "qty", "baseline", "forecast")
 
 
 def next_day_forecasts(spark: SparkSession, root: str, run_at: str) -> DataFrame:
@@ -75,13 +84,14 @@ def next_day_forecasts(spark: SparkSession, root: str, run_at: str) -> DataFrame
     today = run_at[:10]
     target = F.date_add(F.lit(today).cast("date"), 1)
     first = _day(today, 1 - HELD_OUT_DAYS)
-    wins = chain.compare_by_series(held_out_forecasts(spark, root, first, today)).where("model_mae < baseline_mae").select(*SERIES, F.lit(True).alias("wins"))
     lines = t.pos_lines.where(F.col("txn_ts") < target.cast("timestamp_ntz"))
     daily = sales.daily_sales(lines).join(F.broadcast(t.calendar.select("d")), "d", "left_semi")
     means = sales.trailing_means(daily, rows=7)
     asked = means.select(target.alias("d"), *SERIES)
-    inputs = _inputs(t, _day(today, 1), asked).where("asked")
-    predicted = chain.chain_forecasts(trained_model(spark, root, first), inputs).select(*SERIES, "forecast")
+    inputs = _kept_inputs(spark, root, today, asked)
+    held_out = chain.compare_by_series(held_out_forecasts(spark, root, first, inputs))
+    wins = held_out.where("model_mae < baseline_mae").select(*SERIES, F.lit(True).alias("wins"))
+    predicted = chain.chain_forecasts(trained_model(spark, root, first, inputs), inputs.where("asked")).select(*SERIES, "forecast")
     rows = means.join(wins, list(SERIES), "left").join(predicted, list(SERIES), "left")
     by_model = F.col("wins") & F.col("forecast").isNotNull()
     return rows.select(

@@ -66,6 +66,13 @@ def test_stored_forecasts_keep_earlier_runs_and_repeat_exactly(spark, odd):
     assert normalized(jobs.store_forecasts(spark, odd).collect()) == normalized(first.collect())
 
 
+def test_a_run_works_out_the_model_inputs_once(spark, small, monkeypatch):
+    calls, work_out = [], chain.demand_inputs
+    monkeypatch.setattr(chain, "demand_inputs", lambda *args: calls.append(1) or work_out(*args))
+    jobs.next_day_forecasts(spark, small, jobs.RUN_AT)
+    assert len(calls) == 1
+
+
 def test_a_run_writes_only_its_own_day(spark, small, tmp_path):
     table, earlier = VersionedTable(spark, str(tmp_path / "forecasts")), tables(spark, small).forecasts
     for run in ("2025-07-02 23:00:00", "2025-07-03 23:00:00"):
