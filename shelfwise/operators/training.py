@@ -149,7 +149,8 @@ BACKTEST_SCHEMA = T.StructType(
 
 def _backtester(params: dict, cutoff, baseline_input: str):
     def backtest_series(batches):
-        for series in _series_in_batches(batches):
+        for whole in _series_in_batches(batches):
+            series = [rows for rows in whole if (rows["d"] < cutoff).any() and (rows["d"] >= cutoff).any()]
             out = []
             for rows, model in zip(series, _fit_all([rows[rows["d"] < cutoff] for rows in series], params)):
                 test = rows[rows["d"] >= cutoff]
@@ -189,12 +190,8 @@ def backtest_per_series(
     ship_package(spark)
     params = {**DEFAULT_PARAMS, **(params or {})}
     day = pd.Timestamp(cutoff).date()
-    sides = frame.groupBy(*SERIES).agg(
-        F.count(F.when(F.col("d") < F.lit(day), F.lit(1))).alias("_a"),
-        F.count(F.when(F.col("d") >= F.lit(day), F.lit(1))).alias("_b"),
-    ).where((F.col("_a") > 0) & (F.col("_b") > 0))
-    kept = frame.join(sides.select(*SERIES), list(SERIES), "left_semi")
-    inputs = kept.select(*SERIES, "d", "y", *INPUTS).repartition(partitions or fit_tasks(kept), *SERIES)
+    named = frame.dropna(subset=list(SERIES)).select(*SERIES, "d", "y", *INPUTS)
+    inputs = named.repartition(partitions or fit_tasks(named), *SERIES)
     return inputs.sortWithinPartitions(*SERIES).mapInPandas(_backtester(params, day, baseline_input), BACKTEST_SCHEMA)
 
 

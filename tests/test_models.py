@@ -147,6 +147,16 @@ def test_backtest_on_planted_series(spark):
     assert out.model_mae < 0.6 * out.baseline_mae
 
 
+def test_backtest_leaves_out_one_sided_series_without_a_join(spark):
+    # Made-up series: K1 has days on both sides of the cutoff, K2 only before and K3 only after it.
+    days = _planted_series(60)
+    rows = days + [("S1", "K2", *r[2:]) for r in days[:40]] + [("S1", "K3", *r[2:]) for r in days[50:]]
+    cols = "store_id string, sku_id string, d date, y double, x1 double, x2 double, x3 double, x4 double, x5 double, x6 double"
+    found = training.backtest_per_series(spark, spark.createDataFrame(rows, cols), days[45][2])
+    assert [(r.sku_id, r.n_train, r.n_test) for r in found.collect()] == [("K1", 45, 15)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_backtest_job_runs(spark, small):
     rows = models.model_backtest(spark, small).collect()
     assert rows and all(r.error is None and r.n_test > 0 and r.model_mae >= 0 for r in rows)
