@@ -67,29 +67,27 @@ def _fit_together(
 ) -> None:
     """Fit the series numbered ``members`` level by level and put their models into ``models``.
 
-    Each feature's histogram has its own width, packed side by side, so a flag
-    costs two bins. Column 0 of the running sums is zero.
+    Histograms have a row for each bin and a column for each open node, so every
+    step runs along whole rows. The features' bins follow each other; a feature
+    has as many as the series with most of its values needs.
     """
     count = len(members)
-    width = max(sum(c.size + 1 for c in cuts[i]) for i in members)
-    bin_feature = np.zeros((count, width), dtype=np.int64)
+    # Last features without any cut point (a series without promotions, say) cannot split a node and are left out.
+    n_features = max([f + 1 for i in members for f, c in enumerate(cuts[i]) if c.size], default=1)
+    widths = [max(cuts[i][f].size for i in members) + 1 for f in range(n_features)]
+    starts = np.concatenate([[0], np.cumsum(widths)])
+    width = int(starts[-1])
+    bin_feature = np.repeat(np.arange(n_features), widths)
+    # Row of the running sums where a bin's feature begins; row 0 is zero.
+    bin_start = np.repeat(starts[:-1], widths)
     bin_threshold = np.zeros((count, width))
-    # Where the running sum stands before a bin's feature; bins past a series' last one thus have nothing on their left.
-    bin_start = np.zeros((count, width), dtype=np.int64)
     packed_parts = []
     for s, i in enumerate(members):
-        X, start, columns = data[i][0], 0, []
-        for f, c in enumerate(cuts[i]):
-            end = start + c.size + 1
-            bin_feature[s, start:end] = f
-            bin_threshold[s, start : end - 1] = c
-            bin_start[s, start:end] = start
-            columns.append(start + 1 + np.searchsorted(c, X[:, f], side="right"))
-            start = end
-        bin_start[s, start:] = start
-        packed_parts.append(np.stack(columns, axis=1))
-    packed = np.concatenate(packed_parts).astype(np.int64)
-    n_features = packed.shape[1]
+        for f, start in enumerate(starts[:-1]):
+            bin_threshold[s, start : start + cuts[i][f].size] = cuts[i][f]
+        columns = [starts[f] + 1 + np.searchsorted(cuts[i][f], data[i][0][:, f], side="right") for f in range(n_features)]
+        packed_parts.append(np.stack(columns))
+    packed = np.concatenate(packed_parts, axis=1).astype(np.int64)
     sizes = [data[i][1].size for i in members]
     of_series = np.repeat(np.arange(count), sizes)
     y = np.concatenate([data[i][1] for i in members])
@@ -108,7 +106,7 @@ def _fit_together(
         rows, slot = np.arange(y.size), of_series
         owner, number = np.arange(count), np.zeros(count, dtype=np.int64)
         for depth in range(max_depth + 1):
-            g = grad[rows]
+            g = grad.take(rows)
             g_tot = np.bincount(slot, weights=g, minlength=owner.size)
             h_tot = np.bincount(slot, minlength=owner.size).astype(np.float64)
             value[owner, t, number] = -g_tot / (h_tot + reg_lambda) * learning_rate
@@ -116,39 +114,43 @@ def _fit_together(
             if depth == max_depth or not large.any():
                 break
             if not large.all():
-                stay = large[slot]
-                rows, g, slot = rows[stay], g[stay], (np.cumsum(large) - 1)[slot[stay]]
+                stay = np.flatnonzero(large.take(slot))
+                rows, g, slot = rows.take(stay), g.take(stay), (np.cumsum(large) - 1).take(slot.take(stay))
                 owner, number, g_tot, h_tot = owner[large], number[large], g_tot[large], h_tot[large]
-            bins = packed[rows]
-            key = (slot[:, None] * (width + 1) + bins).ravel()
-            shape = (owner.size, width + 1)
-            g_cum = np.bincount(key, weights=np.repeat(g, n_features), minlength=shape[0] * shape[1]).reshape(shape).cumsum(axis=1)
-            h_cum = np.bincount(key, minlength=shape[0] * shape[1]).reshape(shape).cumsum(axis=1, dtype=np.float64)
-            before = bin_start[owner] + (np.arange(owner.size) * (width + 1))[:, None]
-            g_left = g_cum[:, 1:] - g_cum.take(before)
-            h_left = h_cum[:, 1:] - h_cum.take(before)
-            g_right, h_right = g_tot[:, None] - g_left, h_tot[:, None] - h_left
-            allowed = (h_left >= min_child_weight) & (h_right >= min_child_weight)
+            shape = (width + 1, owner.size)
+            key = packed.take(rows, axis=1)
+            key *= owner.size
+            key += slot
+            key = key.ravel()
+            g_cum = np.bincount(key, weights=np.tile(g, n_features), minlength=shape[0] * shape[1]).reshape(shape).cumsum(axis=0)
+            h_cum = np.bincount(key, minlength=shape[0] * shape[1]).reshape(shape).cumsum(axis=0).astype(np.float64)
+            g_left = g_cum[1:] - g_cum.take(bin_start, axis=0)
+            h_left = h_cum[1:] - h_cum.take(bin_start, axis=0)
+            g_right, h_right = g_tot - g_left, h_tot - h_left
+            allowed = np.minimum(h_left, h_right) >= min_child_weight
             gain = np.square(g_left, out=g_left)
             gain /= np.add(h_left, reg_lambda, out=h_left)
-            gain += np.square(g_right, out=g_right) / np.add(h_right, reg_lambda, out=h_right)
-            gain -= (g_tot**2 / (h_tot + reg_lambda))[:, None]
-            gain[~allowed] = -np.inf
-            best = gain.argmax(axis=1)
-            split = gain[np.arange(owner.size), best] > 1e-12
+            np.square(g_right, out=g_right)
+            gain += np.divide(g_right, np.add(h_right, reg_lambda, out=h_right), out=g_right)
+            gain -= g_tot**2 / (h_tot + reg_lambda)
+            gain = np.where(allowed, gain, -np.inf)
+            best = gain.argmax(axis=0)
+            split = gain[best, np.arange(owner.size)] > 1e-12
             if not split.any():
                 break
-            chosen = bin_feature[owner, best]
+            chosen = bin_feature[best]
             feature[owner[split], t, number[split]] = chosen[split]
             threshold[owner[split], t, number[split]] = bin_threshold[owner, best][split]
-            moving = np.nonzero(split[slot])[0]
-            rows, slot = rows[moving], slot[moving]
-            right = bins[moving, chosen[slot]] > best[slot] + 1
-            node[rows] = 2 * node[rows] + 1 + right
-            slot = 2 * (np.cumsum(split) - 1)[slot] + right
+            moving = np.flatnonzero(split.take(slot))
+            rows, slot = rows.take(moving), slot.take(moving)
+            right = packed.take((chosen * y.size).take(slot) + rows) > (best + 1).take(slot)
+            slot = (2 * (np.cumsum(split) - 1)).take(slot) + right
             owner = np.repeat(owner[split], 2)
             number = (2 * number[split][:, None] + np.array([1, 2])).ravel()
+            node[rows] = number.take(slot)
         pred += value[of_series, t, node]
+    # Only leaves are read, and zeros take no room in a stored model.
+    value[feature >= 0] = 0.0
     for s, i in enumerate(members):
         models[i] = {"base": base[s : s + 1], "feature": feature[s], "threshold": threshold[s], "value": value[s]}
 

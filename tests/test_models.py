@@ -171,6 +171,18 @@ def test_series_fitted_together_equal_those_fitted_alone():
         assert all(np.array_equal(model[part], alone[part]) for part in alone)
 
 
+def test_stored_models_hold_only_what_forecasts_read():
+    rng = np.random.default_rng(11)
+    # Made-up inputs; the last two never change, as for a series without promotions.
+    X = np.column_stack([rng.integers(0, 20, (150, 4)), np.ones((150, 2))]).astype(float)
+    y = X[:, 0] + rng.normal(size=150)
+    model = boosting.fit(X, y, n_trees=20)
+    inner = model["feature"] >= 0
+    assert inner.any() and not model["value"][inner].any()
+    shorter = boosting.fit(X[:, :4], y, n_trees=20)
+    assert all(np.array_equal(model[part], shorter[part]) for part in model)
+
+
 def test_series_longer_than_a_batch_stay_whole():
     rows = [(name, "K1", *r[2:]) for name, days in (("S1", 50), ("S2", 7), ("S3", 1)) for r in _planted_series(days)]
     frame = pd.DataFrame(rows, columns=["store_id", "sku_id", "d", "y", *training.INPUTS])
